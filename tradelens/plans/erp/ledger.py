@@ -21,7 +21,7 @@ COST_CENTER = "CC_SALES"
 PROFIT_CENTER = "PR_BEAUTY"
 
 
-def derive_goods_issues(sales_orders: DataFrame, sales_items: DataFrame) -> DataFrame:
+def goods_issue_movements(sales_orders: DataFrame, sales_items: DataFrame) -> DataFrame:
     """One type-601 movement per current line of a delivered or invoiced order."""
     orders = (current_sales_orders(sales_orders)
               .where(F.col("status").isin(*SHIPPED_STATUSES))
@@ -38,7 +38,7 @@ def derive_goods_issues(sales_orders: DataFrame, sales_items: DataFrame) -> Data
         F.lit(GOODS_ISSUE_LOCATION).alias("storage_location"))
 
 
-def derive_gl_postings(sales_orders: DataFrame) -> DataFrame:
+def sales_postings(sales_orders: DataFrame) -> DataFrame:
     """A balanced debit/credit pair per current order, generated row-wise (no join)."""
     cur = current_sales_orders(sales_orders)
 
@@ -60,10 +60,10 @@ def derive_gl_postings(sales_orders: DataFrame) -> DataFrame:
         F.lit(PROFIT_CENTER).alias("profit_center"), F.col("p.posting_type").alias("posting_type"))
 
 
-def goods_issues(spark: SparkSession, base: str) -> DataFrame:
+def derive_goods_issues(spark: SparkSession, base: str) -> DataFrame:
     s = Sources(spark, base)
-    return derive_goods_issues(s.sales_orders, s.sales_items)
+    return goods_issue_movements(s.sales_orders, s.sales_items)
 
 
-def gl_postings(spark: SparkSession, base: str) -> DataFrame:
-    return derive_gl_postings(Sources(spark, base).sales_orders)
+def derive_gl_postings(spark: SparkSession, base: str) -> DataFrame:
+    return sales_postings(Sources(spark, base).sales_orders)

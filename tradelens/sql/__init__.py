@@ -10,7 +10,8 @@ from __future__ import annotations
 from importlib import resources
 from pathlib import Path
 
-_PACKAGES = ("tradelens.plans.retail", "tradelens.plans.erp", "tradelens.plans.quality")
+_PACKAGES = ("tradelens.plans.retail", "tradelens.plans.erp", "tradelens.plans.quality",
+             "tradelens.sources")
 
 
 def oracle_statements() -> dict[str, str]:

@@ -207,15 +207,26 @@ def mart_channel_comparison(channel: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- product margin
 
+def _lines_per_material(sales_items: DataFrame) -> DataFrame:
+    """Current lines summed per material before any lookup.
+
+    A material has one cost, so its cost of goods is cost x total quantity;
+    the lookup then joins one row per material instead of one per line.
+    """
+    lines = current_sales_items(sales_items)
+    return lines.groupBy("material_id").agg(
+        F.sum("quantity").cast("bigint").alias("total_qty"),
+        F.sum("net_value").cast(MONEY).alias("gross_revenue"))
+
+
 def product_margin_exact(sales_items: DataFrame, materials: DataFrame) -> DataFrame:
-    lines = current_sales_items(sales_items).select("material_id", "quantity", "net_value")
+    per = _lines_per_material(sales_items)
     mat = materials.select("material_id", "material_name", "brand", "category", "cost_price")
-    j = lines.join(mat, "material_id", "left")
-    agg = j.groupBy("material_id", "material_name", "brand", "category").agg(
-        F.sum("quantity").cast("bigint").alias("total_qty"),
-        F.sum("net_value").cast(MONEY).alias("gross_revenue"),
-        F.sum(F.col("quantity") * F.col("cost_price")).cast(MONEY).alias("total_cogs"))
-    return agg.withColumn("gross_profit", (F.col("gross_revenue") - F.col("total_cogs")).cast(MONEY))
+    j = per.join(mat, "material_id", "left")
+    cogs = (F.col("total_qty") * F.col("cost_price")).cast(MONEY)
+    return (j.select("material_id", "material_name", "brand", "category", "total_qty", "gross_revenue",
+                     cogs.alias("total_cogs"))
+             .withColumn("gross_profit", (F.col("gross_revenue") - F.col("total_cogs")).cast(MONEY)))
 
 
 def int_product_margin(sales_items: DataFrame, materials: DataFrame) -> DataFrame:
@@ -238,13 +249,13 @@ def mart_brand_performance(margin_exact: DataFrame) -> DataFrame:
 
 
 def brand_margin_analysis(sales_items: DataFrame, materials: DataFrame) -> DataFrame:
-    lines = current_sales_items(sales_items).select("material_id", "quantity", "net_value")
+    per = _lines_per_material(sales_items)
     mat = materials.select("material_id", "brand", "category", "cost_price")
-    j = lines.join(mat, "material_id", "inner")
+    j = per.join(mat, "material_id", "inner")
     agg = j.groupBy("brand", "category").agg(
-        F.sum("quantity").cast("bigint").alias("total_qty"),
-        F.sum("net_value").cast(MONEY).alias("gross_revenue"),
-        F.sum(F.col("quantity") * F.col("cost_price")).cast(MONEY).alias("total_cost"))
+        F.sum("total_qty").cast("bigint").alias("total_qty"),
+        F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
+        F.sum(F.col("total_qty") * F.col("cost_price")).cast(MONEY).alias("total_cost"))
     agg = agg.withColumn("gross_profit", (F.col("gross_revenue") - F.col("total_cost")).cast(MONEY))
     return agg.select("brand", "category", "total_qty",
                       *_double("gross_revenue", "total_cost", "gross_profit"),

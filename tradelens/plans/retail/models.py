@@ -144,35 +144,28 @@ def mart_revenue_summary(daily: DataFrame, calendar: bool = False) -> DataFrame:
     return out.orderBy(F.col("month").desc(), F.col("branch_name").asc_nulls_last())
 
 
-def _lines_with_cost(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    items = distinct_rows(order_items)
-    prod = products.select("product_id", "product_name", "category", "cost")
-    return items.join(prod, "product_id", "left")
-
-
 def int_product_performance(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: volume, revenue, cost, profit, orders, rank and margin.
 
-    Lines are aggregated per product first; the product lookup is broadcast
-    when the planner sees a small products table.
+    Lines are summed per product before the product lookup. A product has one
+    cost, so its total cost is cost x total quantity and its profit is revenue
+    minus that, exactly as summing per line.
     """
     lines = distinct_rows(order_items)
-    prod = products.select("product_id", "product_name", "category", "cost")
-    j = lines.join(prod, "product_id", "left")
-    line_cost = F.col("quantity") * F.col("cost")
-    agg = j.groupBy("product_id", "product_name", "category").agg(
+    per = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_qty"),
         F.sum("subtotal").cast(MONEY).alias("total_revenue"),
-        F.sum(line_cost).cast(MONEY).alias("total_cost"),
-        F.sum(F.col("subtotal") - line_cost).cast(MONEY).alias("total_profit"),
         F.count_distinct("order_id").alias("order_count"),
-        F.sum("quantity").alias("__qty"),
-        F.count("quantity").alias("__lines"),
-    )
-    return agg.select(
+        F.count("quantity").alias("__lines"))
+    prod = products.select("product_id", "product_name", "category", "cost")
+    j = per.join(prod, "product_id", "left")
+    total_cost = (F.col("total_qty") * F.col("cost")).cast(MONEY)
+    j = (j.withColumn("total_cost", total_cost)
+          .withColumn("total_profit", (F.col("total_revenue") - F.col("total_cost")).cast(MONEY)))
+    return j.select(
         "product_id", "product_name", "category", "total_qty", "total_revenue",
         "total_cost", "total_profit", "order_count",
-        exact_ratio("__qty", "__lines", 1, 2).alias("avg_qty_per_order"),
+        exact_ratio("total_qty", "__lines", 1, 2).alias("avg_qty_per_order"),
         dense_rank_desc("total_revenue").alias("revenue_rank"),
         exact_ratio("total_profit", "total_revenue").alias("gross_margin_pct"),
     )

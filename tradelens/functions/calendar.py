@@ -39,3 +39,14 @@ def month_label_short(d) -> Column:
 def month_label_iso(d) -> Column:
     """'2024-06'."""
     return F.date_format(_col(d), "yyyy-MM")
+
+
+def days_between(start, as_of) -> Column:
+    """Signed whole days from ``start`` to ``as_of``."""
+    end = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
+    return F.datediff(end, _col(start))
+
+
+def iso_text(ts) -> Column:
+    """ISO-8601 text of a zone-less timestamp, to the microsecond."""
+    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

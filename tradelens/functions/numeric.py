@@ -55,3 +55,12 @@ def float_ratio(num, den, factor: float = 100.0) -> Column:
 
 def to_double(c) -> Column:
     return _col(c).cast("double")
+
+
+def format_amount(c, prefix: str = "Rp ") -> Column:
+    """Currency label with thousands separators and no decimals, e.g. 'Rp 1,234,568'."""
+    return F.concat(F.lit(prefix), F.format_number(_col(c).cast("double"), 0))
+
+
+def fill_default(c, value) -> Column:
+    return F.coalesce(_col(c), F.lit(value))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tradelens.functions.calendar import month_label_short
 from tradelens.operators.ranking import equal_width_bins
+from tradelens.operators.relational import top_bottom
 from tradelens.operators.windows import share_of_total
 from tradelens.plans.erp.models import current_ecommerce_orders
 
@@ -102,12 +103,4 @@ def top_bottom_performers(perf: DataFrame, k: int = 5) -> DataFrame:
     """The k best and k worst distributors by revenue, ties by id."""
     known = perf.where(F.col("distributor_id").isNotNull()).select(
         "distributor_id", "distributor_name", "total_revenue")
-    top = known.orderBy(F.col("total_revenue").desc(), F.col("distributor_id").asc()).limit(k)
-    bottom = known.orderBy(F.col("total_revenue").asc(), F.col("distributor_id").asc()).limit(k)
-    wt = Window.orderBy(F.col("total_revenue").desc(), F.col("distributor_id").asc())
-    wb = Window.orderBy(F.col("total_revenue").asc(), F.col("distributor_id").asc())
-    t = top.select(F.lit("top").alias("position"), F.row_number().over(wt).alias("place"),
-                   "distributor_id", "distributor_name", "total_revenue")
-    b = bottom.select(F.lit("bottom").alias("position"), F.row_number().over(wb).alias("place"),
-                      "distributor_id", "distributor_name", "total_revenue")
-    return t.unionByName(b)
+    return top_bottom(known, "total_revenue", "distributor_id", k)

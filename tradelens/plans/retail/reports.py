@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import month_label_iso, month_label_long
 from tradelens.functions.numeric import exact_ratio
+from tradelens.operators.relational import filter_optional
 from tradelens.operators.windows import share_of_total
 from tradelens.plans.retail.models import MONEY, STOCK_VALUE, _orders_with_branch
 
@@ -42,7 +43,7 @@ def retail_branch_contribution(daily: DataFrame) -> DataFrame:
 
 
 def _only_branch(df: DataFrame, branch: str | None) -> DataFrame:
-    return df if branch is None else df.where(F.col("branch_name") == F.lit(branch))
+    return filter_optional(df, "branch_name", branch)
 
 
 def retail_daily_trend(daily: DataFrame, branch: str | None = None) -> DataFrame:

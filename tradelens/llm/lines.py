@@ -81,7 +81,8 @@ def drop_repeated(docs: DataFrame, hashed: DataFrame, repeated: DataFrame) -> Da
     """
     places = (hashed.select("row", F.posexplode("hashes").alias("place", "line")).where("line is not null")
               .join(repeated, "line").groupBy("row").agg(F.collect_set("place").alias("_places")))
-    places = stored(places.withColumnRenamed("row", "_row"), "repeated-places")
+    # A merge join spills and scales with the texts, however many of them have such lines.
+    places = stored(places.withColumnRenamed("row", "_row"), "repeated-places").hint("merge")
     # The inner lambda keeps the split lines, which would otherwise be split again for each line.
     rest = F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places")), lambda i: F.get(lines, i)), "\n"))[0]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.llm.textarrays import FILTER_BITS
 from tradelens.session import new_work_dir
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -46,5 +48,15 @@ def sample_ids(rows: DataFrame, key: str, size: int, per: str | None = None) ->
     return ranked.where(F.col("_rank") <= size).select(key)
 
 
+def membership(values: DataFrame) -> np.ndarray:
+    """Fixed-size filter of the values of a long column, for ``textarrays.in_filter``."""
+    slot = f"({values.columns[0]} & {(1 << FILTER_BITS) - 1})"
+    words = (values.groupBy(F.expr(f"{slot} >> 5").alias("word"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} & 31 AS int)))").alias("bits")).toArrow())
+    out = np.zeros(1 << FILTER_BITS - 5, np.uint32)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return out
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, stored
-from tradelens.llm.textarrays import LETTER, chunks, running_hash, span_hash, words
+from tradelens.llm.common import documents, membership, stored
+from tradelens.llm.textarrays import LETTER, chunks, in_filter, running_hash, span_hash, words
 
 KINDS = ("email", "ip", "card", "phone")
 #: Bytes of text on either side of an entity whose words count as meeting it.
@@ -27,8 +27,6 @@ LEAST_MEETINGS = 3
 #: Share of an entity's information that a term must give away to be generalised or removed.
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
-#: Slots of the fixed-size filter that finds occurrences of candidate terms.
-FILTER_BITS = 20
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number that fails from its first digit fails from each later one, hence the look-behind.
@@ -115,10 +113,7 @@ def row_key(docs: DataFrame) -> Column:
 
 def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(key, term, start, end) of every occurrence of ``terms`` in whole texts."""
-    slots = terms.select(F.expr(f"term & {(1 << FILTER_BITS) - 1}").alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[slots] = True
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(membership(terms))
     schema = pa.schema([("key", pa.int64()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
     def find(batches):
@@ -127,7 +122,7 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
             for row, data, offsets in chunks(batch["text"]):
                 starts, ends, rows = words(data, offsets, LETTER)
                 term = span_hash(running_hash(data), starts, ends).view(np.int64)
-                hit = shared.value[term & (1 << FILTER_BITS) - 1]
+                hit = in_filter(shared.value, term)
                 points = np.zeros(len(data) + 1, np.int64)
                 np.cumsum((data & 0xC0) != 0x80, out=points[1:])
                 first = points[offsets[rows[hit]]]

@@ -3,22 +3,23 @@
 Documents with the same set of shingles count as one. Similar sets are first
 brought into groups: sets that agree in a min-hash are compared with one leader
 each, and connected ones form a group. A token-group matrix then holds which
-groups use which tokens. Every set is bounded against the groups that share one
-of its rarest tokens, and only groups that can hold a similar set are opened.
-No link between two groups is lost: sets that are similar enough always share
-one of their rarest tokens, whatever order of rarity is used.
+groups use which of their rarer tokens. The tokens that a set shares with a
+group bound its overlap with every member, and only groups that can hold a
+similar set are opened. No link between two groups is lost: sets that are
+similar enough always share a known number of their rarest tokens, whatever
+order of rarity is used.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, stored
+from tradelens.llm.common import documents, membership, stored
 from tradelens.llm.components import components
-from tradelens.llm.textarrays import chunks, lists, mix, running_hash, shingle_hashes, span_hash, words
+from tradelens.llm.textarrays import chunks, in_filter, lists, mix, running_hash, shingle_hashes, span_hash, words
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
@@ -27,8 +28,10 @@ MIN_HASHES = 6
 #: Counters of the sketch that tells common shingles from rare ones, and their blocks.
 SKETCH_BITS = 18
 SKETCH_BLOCK = 1 << 12
-#: Slots of the fixed-size filter for tokens that more than one group uses.
-FILTER_BITS = 21
+#: One in so many tokens of a set must be among the rare tokens that a similar set shares.
+SHARED_PART = 16
+#: 64-bit words of the parity sketch of a set.
+PARITY_WORDS = 16
 
 _SUMMARY = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("signs", pa.list_(pa.int64())),
                       ("block", pa.int32()), ("counts", pa.list_(pa.int64()))])
@@ -87,7 +90,23 @@ def rarity(summary: DataFrame) -> np.ndarray:
             .groupBy("block").applyInArrow(total, "block int, counts array<long>").orderBy("block").toArrow())
     counts = np.concatenate([np.asarray(c.flatten()) for c in sums["counts"].chunks])
     usual = max(float(np.median(counts)), 4.0)
-    return np.maximum(np.log2(np.maximum(counts, 1) / usual), 0).astype(np.int8)
+    return np.clip(np.log2(np.maximum(counts, 1) / usual), 0, 15).astype(np.uint16)
+
+
+def parities(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """For each set and slot, whether an odd number of its shingles falls there, as bits.
+
+    Every slot in which two sets differ takes at least one shingle that only one of them has.
+    """
+    width = PARITY_WORDS * 64
+    odd = np.bincount(rows * width + (hashes & np.uint64(width - 1)).astype(np.int64), minlength=n * width) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def may_be_similar(one: str, other: str, sizes: Column) -> Column:
+    """False only if the parity sketches prove that two sets differ too much."""
+    differ = sum((F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))) for k in range(PARITY_WORDS)), F.lit(0))
+    return differ * (100 + LEAST_PERCENT) <= sizes * (100 - LEAST_PERCENT)
 
 
 def similar_enough(both, left, right):
@@ -99,6 +118,9 @@ def confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = stored(pairs, "set-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stored(sets.join(nodes, "node").select("node", F.col("first_id").alias("doc_id")), "opened-ids")
+    # The filter keeps most other texts out of the shuffle; the join makes the choice exact.
+    shared = docs.sparkSession.sparkContext.broadcast(membership(wanted.select("doc_id")))
+    may_be = F.arrow_udf(lambda ids: pa.array(in_filter(shared.value, ids.to_numpy())), "boolean")
 
     def tokens(text: pa.Array) -> pa.Array:
         out, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -107,7 +129,9 @@ def confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
             counts.append(np.bincount(rows, minlength=n))
         return lists(np.concatenate(out), np.concatenate(counts))
 
-    opened = stored(docs.join(wanted, "doc_id").select("node", F.arrow_udf(tokens, "array<long>")("text").alias("tokens")), "opened-sets")
+    opened = (docs.where(may_be("doc_id")).select("doc_id", F.arrow_udf(tokens, "array<long>")("text").alias("tokens"))
+              .join(wanted.hint("merge"), "doc_id").select("node", "tokens"))
+    opened = stored(opened, "opened-sets")
     side = lambda name: opened.select(F.col("node").alias(name), F.col("tokens").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
@@ -115,71 +139,83 @@ def confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def rare_tokens(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(node, n, tokens): of each document's shingles as many of the rarest as any similar set must share one of."""
+    """(node, n, unusual, parity, tokens): the rarest shingles of each document, and how many are in no way common.
+
+    There are so many that a similar set shares at least 1 + n / SHARED_PART
+    of them, with n the size of the smaller set.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def pick(text: pa.Array) -> pa.Array:
-        nodes, sizes, out, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        nodes, sizes, unusual, parity, out, counts = ([np.zeros(0, np.int64)] for _ in range(6))
         for _, n, hashes, rows in shingles(text):
             size = np.bincount(rows, minlength=n)
             nodes.append(node_ids(hashes, rows, n))
             sizes.append(size)
             level = shared.value[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-            order = np.argsort(rows * 64 + level, kind="stable")
-            keep = size - -(-size * LEAST_PERCENT // 100) + (size > 0)
+            unusual.append(np.bincount(rows[level == 0], minlength=n))
+            parity.append(parities(hashes, rows, n))
+            order = np.argsort(rows.astype(np.uint16) * np.uint16(16) + level, kind="stable")
+            keep = np.minimum(size - -(-size * LEAST_PERCENT // 100) + 1 + size // SHARED_PART, size)
             place = np.arange(len(rows)) - (np.cumsum(size) - size)[rows]
             out.append(hashes[order][place < keep[rows]].view(np.int64))
             counts.append(keep)
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes)),
-                                           lists(np.concatenate(out), np.concatenate(counts))], ["node", "n", "tokens"])
+        parity = np.concatenate(parity)
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(unusual)),
+                                           lists(parity, np.full(len(text), PARITY_WORDS)),
+                                           lists(np.concatenate(out), np.concatenate(counts))], ["node", "n", "unusual", "parity", "tokens"])
 
-    return docs.select(F.arrow_udf(pick, "struct<node:long,n:long,tokens:array<long>>")("text").alias("p")).select("p.*").where("n > 0")
+    return docs.select(F.arrow_udf(pick, "struct<node:long,n:long,unusual:long,parity:array<long>,tokens:array<long>>")("text").alias("p")).select("p.*").where("n > 0")
 
 
-def leader_pairs(summary: DataFrame) -> DataFrame:
-    """Each set with the first set that agrees with it in a min-hash, if their sizes allow a link."""
-    signs = summary.select("node", "n", F.posexplode("signs").alias("place", "sign"))
-    leaders = signs.groupBy("place", "sign").agg(F.min(F.struct("node", "n")).alias("leader"), F.max("node").alias("last")).where("leader.node < last")
-    return (signs.join(leaders, ["place", "sign"]).where("node > leader.node")
+def leader_pairs(sets: DataFrame) -> DataFrame:
+    """Each set with the leader of the sets that agree with it in a min-hash, if their sizes allow a link.
+
+    The leader has the fewest unusual shingles: among edited copies of a text
+    it is closest to the original, and so similar to most of them.
+    """
+    signs = sets.select("node", "n", "unusual", F.posexplode("signs").alias("place", "sign"))
+    leaders = (signs.groupBy("place", "sign").agg(F.min(F.struct("unusual", "node", "n")).alias("leader"), F.min("node").alias("first"), F.max("node").alias("last"))
+               .where("first < last"))
+    return (signs.join(leaders, ["place", "sign"]).where("node != leader.node")
             .where(F.least("n", "leader.n") * 100 >= F.greatest("n", "leader.n") * LEAST_PERCENT)
             .select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct())
 
 
-def group_pairs(docs: DataFrame, sets: DataFrame, groups: DataFrame, common: np.ndarray) -> DataFrame:
+def group_pairs(rare: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets from different groups that may be similar, found with the token-group matrix."""
-    own = rare_tokens(docs, common).dropDuplicates(["node"]).join(groups, "node", "left").withColumn(
-        "group", F.coalesce("component", "node")).drop("component")
-    own = stored(own, "rare-tokens")
+    own = rare.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     used = (own.select("group", F.explode("tokens").alias("token")).groupBy("token")
             .agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token"))
     used = stored(used, "shared-tokens")
-    mask = (1 << FILTER_BITS) - 1
-    slots = used.select(F.expr(f"token & {mask}").alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    wanted = np.zeros(mask + 1, bool)
-    wanted[slots] = True
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = rare.sparkSession.sparkContext.broadcast(membership(used))
 
     def places(tokens: pa.Array) -> pa.Array:
         """Places in the list of the tokens that other groups may use."""
         counts = np.diff(tokens.offsets.to_numpy())
         rows = np.repeat(np.arange(len(tokens)), counts)
-        hit = shared.value[tokens.flatten().to_numpy() & mask]
+        hit = in_filter(shared.value, tokens.flatten().to_numpy())
         place = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
         return lists(place[hit].astype(np.int32), np.bincount(rows[hit], minlength=len(tokens)))
 
-    rows = (own.withColumn("place", F.explode(F.arrow_udf(places, "array<int>")("tokens")))
-            .select("node", "n", "group", "place", F.element_at("tokens", F.col("place") + 1).alias("token"))
+    # A set shares none of the tokens before its first common one, so it is similar only to sets up to this size.
+    limit = F.least("n", F.floor((F.col("n") - F.get("places", F.lit(0))) * (100 + LEAST_PERCENT) / LEAST_PERCENT + 1e-6) - F.col("n"))
+    needed = F.floor(F.ceil(F.col("n") * LEAST_PERCENT / 100) / SHARED_PART) + 1
+    rows = (own.withColumn("places", F.arrow_udf(places, "array<int>")("tokens")).withColumn("limit", limit)
+            .where((F.size("places") >= needed) & (F.col("limit") * 100 >= F.col("n") * LEAST_PERCENT))
+            .select("node", "n", "group", "limit", F.explode(F.transform("places", lambda i: F.get("tokens", i))).alias("token"))
             .join(used, "token", "left_semi"))
     rows = stored(rows, "token-rows")
     matrix = rows.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    # With its first common token at this place, a set shares at most n - place tokens; so the other set has at most this size.
-    limit = F.floor((F.col("n") - F.col("place")) * (100 + LEAST_PERCENT) / LEAST_PERCENT + 1e-6) - F.col("n")
-    opened = (rows.withColumn("limit", F.least(limit, "n")).join(matrix, "token")
-              .where("group != other and least <= limit").where(F.col("most") * 100 >= F.col("n") * LEAST_PERCENT)
-              .groupBy("node", "n", "other").agg(F.max("limit").alias("limit")))
-    members = own.select(F.col("group").alias("other"), F.col("node").alias("member"), F.col("n").alias("size"))
-    return (opened.join(members, "other").where("size <= limit and (size < n or member < node)")
+    opened = (rows.join(matrix, "token").where("group != other and least <= limit")
+              .where(F.col("most") * 100 >= F.col("n") * LEAST_PERCENT)
+              .groupBy("node", "n", "limit", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed))
+    members = rows.select("group", "node").distinct().join(own.select("node", "n", "parity"), "node").select(
+        F.col("group").alias("other"), F.col("node").alias("member"), F.col("n").alias("size"), F.col("parity").alias("member_parity"))
+    return (opened.join(own.select("node", "parity"), "node").join(members, "other")
+            .where("size <= limit and (size < n or member < node)")
             .where(F.col("size") * 100 >= F.col("n") * LEAST_PERCENT)
+            .where(may_be_similar("parity", "member_parity", F.col("n") + F.col("size")))
             .select(F.col("node").alias("a"), F.col("member").alias("b")).distinct())
 
 
@@ -193,12 +229,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summary = stored(docs.mapInArrow(summarise, "doc_id long, n long, node long, signs array<long>, block int, counts array<long>"), "shingle-summary")
     rows = summary.where("block is null")
-    sets = stored(rows.where("n > 0 and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("signs").alias("signs")), "shingle-sets")
     known = docs.where("doc_id is not null")
+    rare = stored(rare_tokens(known, rarity(summary)).dropDuplicates(["node"]), "rare-tokens")
+    sets = (rows.where("n > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("signs").alias("signs")))
+    sets = stored(sets.join(rare.select("node", "unusual"), "node"), "shingle-sets")
     links = stored(confirmed(known, sets, leader_pairs(sets)), "leader-links")
     groups = stored(components(links), "similar-groups")
-    more = confirmed(known, sets, group_pairs(known, sets, groups, rarity(summary)))
+    more = confirmed(known, sets, group_pairs(rare, groups))
     joined = stored(components(links.union(more)), "components")
     least = (sets.select("node", "first_id").join(joined, "node").groupBy("component").agg(F.min("first_id").alias("component_id")))
     ids = stored(joined.join(least, "component").select("node", "component_id")

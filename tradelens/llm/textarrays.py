@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+#: Most texts in a chunk, so that row numbers fit 12 bits.
+CHUNK_ROWS = 4096
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -57,7 +59,7 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        end = min(end, row + 4096, len(column))
+        end = min(end, row + CHUNK_ROWS, len(column))
         yield row, _LOWER[data[offsets[row]:offsets[end]]], offsets[row:end + 1] - offsets[row]
         row = end
 
@@ -111,7 +113,8 @@ def shingle_hashes(word_hashes: np.ndarray, rows: np.ndarray, n_rows: int, size:
     place = np.arange(len(rows)) - first[rows]
     keep = place <= np.maximum(counts[rows] - size, 0)
     total, rows = mix(total[keep]), rows[keep]
-    order = np.lexsort((total, rows))
+    order = np.argsort(total)
+    order = order[np.argsort(rows[order].astype(np.uint16), kind="stable")]  # 16 bits sort in linear time
     total, rows = total[order], rows[order]
     new = np.ones(len(total), bool)
     new[1:] = (total[1:] != total[:-1]) | (rows[1:] != rows[:-1])
@@ -123,3 +126,13 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+#: Size of a membership filter: 2**24 bits, two megabytes, whatever it is built from.
+FILTER_BITS = 24
+
+
+def in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value may be in the set; never false for a value that is."""
+    slot = values & (1 << FILTER_BITS) - 1
+    return (bits[slot >> 5] >> (slot & 31).astype(np.uint32) & 1).astype(bool)

@@ -161,10 +161,11 @@ def find_private(docs: DataFrame) -> DataFrame:
         "struct<n_email:long,n_ip:long,n_card:long,n_phone:long,spans:string,"
         "meetings:array<struct<entity:long,term:long,around:long>>>"))("text").alias("f")), "private-data")
     meetings = inspected.select("key", F.explode("f.meetings").alias("m")).select("key", "m.*")
-    candidates = stored(meetings.groupBy("entity", "term").agg(F.count_distinct("around").alias("n"))
-                        .where(F.col("n") >= LEAST_MEETINGS).select("term").distinct(), "disclosing-candidates")
+    # A term occurs at least where it meets entities: if even that is too often, it discloses nothing.
+    n_docs = inspected.count()
+    candidates = stored(disclosing_terms(meetings, meetings, n_docs).select("term"), "disclosing-candidates")
     found = stored(occurrences(docs, candidates), "term-occurrences")
-    terms = disclosing_terms(meetings, found, inspected.count())
+    terms = disclosing_terms(meetings, found, n_docs)
     spans = (found.distinct().join(terms, "term").groupBy("key")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
     return inspected.join(spans, "key", "left").select(

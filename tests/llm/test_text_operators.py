@@ -105,7 +105,7 @@ def test_personal_data_and_disclosing_terms(spark):
     value = "é a.b@c.de, 10.0.0.256 10.0.0.25 or 4111 1111 1111 1111, +49 (30) 1234-567 x@y @"
     assert [[value[a:b] for a, b in spans] for spans in privacy.entities(value)] == [
         ["a.b@c.de"], ["10.0.0.25"], ["4111 1111 1111 1111"], ["+49 (30) 1234-567"]]
-    texts = [(k, f"word{k} Zorblax wrote to secret@host.org from place{'abcdefgh'[k]}") for k in range(5)]
+    texts = [(k, f"then Zorblax {name} wrote to secret@host.org") for k, name in enumerate(["one", "two", "three", "four", "five"])]
     texts += [(k, f"plain text number {k}") for k in range(5, 60)] + [(60, None), (61, "Zorblax was here")]
     clean = {r.doc_id: r.text for r in privacy.sanitise(frame(spark, texts)).collect()}
     assert "secret" not in clean[0] and "Zorblax" not in clean[0] and "Zorblax" not in clean[61]

@@ -8,6 +8,8 @@ import tempfile
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tradelens.plans.retail import models as retail
 from tradelens.sources import files, landing, loads, schemas
@@ -142,3 +144,14 @@ def test_daily_sales_stream_equals_batch(spark):
     branches = spark.createDataFrame([(1, "A", None, None, None, None)], schemas.BRANCHES)
     batch = retail.int_daily_sales(spark.createDataFrame(rows + late, schemas.POS_ORDERS), branches)
     assert_same_rows(upsert.with_branch_names(streamed, branches).collect(), batch.collect())
+
+
+def test_failed_replacement_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    loads.write_replacing(spark.range(3), path)
+    broken = spark.range(3).selectExpr("if(id = 2, raise_error('made to fail'), id) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        loads.write_replacing(broken, path)
+    assert spark.read.parquet(path).count() == 3
+    loads.write_replacing(spark.read.parquet(path).union(spark.range(2)), path)
+    assert spark.read.parquet(path).count() == 5

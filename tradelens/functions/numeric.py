@@ -32,10 +32,11 @@ def exact_ratio(num, den, factor: int = 100, digits: int = 2) -> Column:
     d = _col(den).cast(_EXACT)
     scale = factor * 10 ** digits
     # q = floor((2 * |n| * scale + |d|) / (2 * |d|)) is |n| * scale / |d|
-    # rounded half up; integer division on decimals is exact.
+    # rounded half up. The remainder is taken off first, because Spark's
+    # integer division returns 64 bits.
     top = F.abs(n) * F.lit(2 * scale) + F.abs(d)
     bottom = F.abs(d) * F.lit(2)
-    q = F.call_function("div", top, bottom)
+    q = (top - top % bottom) / bottom
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     value = signed.cast("double") / F.lit(float(10 ** digits))
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(value)

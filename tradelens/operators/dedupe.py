@@ -23,6 +23,15 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
+    """One of the copies of each key, for tables whose rows with equal keys are copies.
+
+    Only the keys and the columns that are used later are read and shuffled.
+    Meant for numeric columns, which Spark keeps in a hash aggregate.
+    """
+    return df.dropDuplicates(list(keys))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` per ``keys``.
 

@@ -23,7 +23,8 @@ def equal_width_bins(df: DataFrame, value: str, bins: int) -> DataFrame:
     bounds = df.agg(F.min(value).cast("double").alias("__lo"),
                     F.max(value).cast("double").alias("__hi"))
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
-    raw = F.floor((F.col(value).cast("double") - F.col("__lo")) / width) + 1
+    # Multiplied first: a rounded width would put some edge values one bin low.
+    raw = F.floor((F.col(value).cast("double") - F.col("__lo")) * bins / (F.col("__hi") - F.col("__lo"))) + 1
     b = F.when(F.col("__hi") == F.col("__lo"), F.lit(1)).otherwise(
         F.least(raw, F.lit(bins))).cast("int")
     out = (df.crossJoin(F.broadcast(bounds))

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
 
 from tradelens.functions.calendar import elapsed_days, iso_weekday, month_start
 from tradelens.functions.numeric import exact_ratio, float_ratio
-from tradelens.operators.dedupe import distinct_rows, latest_per_key
+from tradelens.operators.dedupe import distinct_rows, one_row_per_key, latest_per_key
 from tradelens.operators.windows import (
     dense_rank_desc,
     growth_on_period,
@@ -69,7 +69,7 @@ def stg_orders(pos_orders: DataFrame) -> DataFrame:
 
 
 def stg_order_items(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    items = distinct_rows(order_items)
+    items = one_row_per_key(order_items, "item_id")
     prod = products.select("product_id", "product_name", "category", F.col("cost").alias("unit_cost"))
     j = items.join(prod, "product_id", "left")
     total_cost = F.col("quantity") * F.col("unit_cost")
@@ -151,7 +151,7 @@ def int_product_performance(order_items: DataFrame, products: DataFrame) -> Data
     cost, so its total cost is cost x total quantity and its profit is revenue
     minus that, exactly as summing per line.
     """
-    lines = distinct_rows(order_items)
+    lines = one_row_per_key(order_items, "item_id")
     per = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_qty"),
         F.sum("subtotal").cast(MONEY).alias("total_revenue"),
@@ -192,7 +192,7 @@ def mart_inventory_forecast(inventory: DataFrame, ingredients: DataFrame, branch
     reorder_days x usage), so the flag never depends on a rounded quotient.
     """
     paid = paid_orders(pos_orders).select("order_id", "branch_id")
-    lines = distinct_rows(order_items).select("order_id", "product_id", "quantity")
+    lines = one_row_per_key(order_items, "item_id").select("order_id", "product_id", "quantity")
     usage = (lines.join(paid, "order_id")
                   .join(F.broadcast(recipe), "product_id")
                   .groupBy("branch_id", "ingredient_id")
@@ -237,7 +237,7 @@ def daily_revenue(pos_orders: DataFrame, branches: DataFrame) -> DataFrame:
 
 def menu_popularity(order_items: DataFrame, products: DataFrame) -> DataFrame:
     prod = products.select("product_id", "product_name", "category")
-    j = distinct_rows(order_items).join(prod, "product_id", "inner")
+    j = one_row_per_key(order_items, "item_id").join(prod, "product_id", "inner")
     return (j.groupBy("product_name", "category")
              .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
                   F.sum("subtotal").cast(MONEY).alias("total_revenue"),

@@ -1,8 +1,9 @@
 """Load modes: replace, keyed merge (upsert), cursor extract, schema-evolving append.
 
-Plain Parquet has no transactions, so a merge writes the merged rows to a
-fresh staging folder first and only then replaces the target from it; the
-previous target stays readable until the replacement has succeeded.
+Plain Parquet has no transactions, so a new table is written beside the old one
+and takes its place by a rename once it is complete. A failed write leaves the
+old table as it was. The replaced folder stays beside the table, with
+``.__previous_`` in its name, until its owner removes it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators.dedupe import latest_per_key
-from tradelens.sources.storage import exists, remove_own
+from tradelens.sources.storage import exists, put_in_place
 
 # First cursor value when nothing has been loaded yet.
 INITIAL_MARK = "2010-01-01 00:00:00"
@@ -45,22 +46,16 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the Parquet table at ``path`` with ``df``.
 
-    ``df`` may read ``path`` itself: it is first written to a sibling staging
-    folder, then the target is overwritten from the staging copy, and the
-    staging folder (created here) is removed last.
+    ``df`` may read ``path`` itself. It is written once, to a sibling folder
+    that takes the table's place only when the write has succeeded.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.__staging_{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = staged.write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
-    remove_own(spark, staging)
+    put_in_place(spark, staging, path)
     return path
 
 

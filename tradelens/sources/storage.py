@@ -6,6 +6,8 @@ stores), because paths are resolved by Hadoop, not by the driver's own disk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def put_in_place(spark: SparkSession, new: str, path: str) -> str | None:
+    """Rename the finished folder ``new`` to ``path``; what was there moves aside.
+
+    Returns where the previous folder now is, or None. Nothing is deleted, and
+    a failed second step puts the previous folder back.
+    """
+    fs, source = _fs_and_path(spark, new)
+    _, target = _fs_and_path(spark, path)
+    previous = None
+    if fs.exists(target):
+        previous = f"{path.rstrip('/')}.__previous_{uuid.uuid4().hex[:12]}"
+        if not fs.rename(target, _fs_and_path(spark, previous)[1]):
+            raise OSError(f"{path} could not be moved aside; it is unchanged")
+    if not fs.rename(source, target):
+        if previous:
+            fs.rename(_fs_and_path(spark, previous)[1], target)
+        raise OSError(f"{new} could not be renamed to {path}; the table is unchanged")
+    spark.catalog.refreshByPath(path)
+    return previous

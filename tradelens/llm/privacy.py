@@ -112,7 +112,10 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(key, term, start, end) of every occurrence of ``terms`` in whole texts."""
+    """(key, term, start, end) of every occurrence of ``terms`` in whole texts.
+
+    The filter lets a few other terms through, with all their occurrences.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(membership(terms))
     schema = pa.schema([("key", pa.int64()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -128,8 +131,7 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 first = points[offsets[rows[hit]]]
                 yield pa.RecordBatch.from_arrays([keys[row + rows[hit]], term[hit], points[starts[hit]] - first, points[ends[hit]] - first], schema=schema)
 
-    found = docs.select(row_key(docs).alias("key"), "text").mapInArrow(find, "key long, term long, start long, end long")
-    return found.join(terms, "term", "left_semi")
+    return docs.select(row_key(docs).alias("key"), "text").mapInArrow(find, "key long, term long, start long, end long")
 
 
 def disclosing_terms(meetings: DataFrame, found: DataFrame, n_docs: int) -> DataFrame:
@@ -165,8 +167,9 @@ def find_private(docs: DataFrame) -> DataFrame:
     n_docs = inspected.count()
     candidates = stored(disclosing_terms(meetings, meetings, n_docs).select("term"), "disclosing-candidates")
     found = stored(occurrences(docs, candidates), "term-occurrences")
-    terms = disclosing_terms(meetings, found, n_docs)
-    spans = (found.distinct().join(terms, "term").groupBy("key")
+    # Counts alone decide which terms disclose; only the spans of those are joined.
+    terms = stored(disclosing_terms(meetings, found, n_docs), "disclosing-terms")
+    spans = (found.join(terms, "term").distinct().groupBy("key")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
     return inspected.join(spans, "key", "left").select(
         "doc_id", "key", *[f"f.n_{k}" for k in KINDS], F.col("f.spans").alias("base"), "terms")

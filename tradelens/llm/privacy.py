@@ -82,18 +82,22 @@ def hashes(text: str, inside: np.ndarray) -> np.ndarray:
 
 
 _FOUND = pa.struct([*((f"n_{k}", pa.int64()) for k in KINDS), ("spans", pa.string()),
-                    ("meetings", pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("around", pa.int64())])))])
+                    ("meetings", pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("around", pa.int64()), ("new", pa.int32())])))])
 
 
 def inspect(text: pa.Array) -> pa.Array:
-    """Entities of each text, and the terms around them."""
+    """Entities of each text, and the terms around them.
+
+    ``new`` is 2 where a text first meets the entity, 1 where it first meets it
+    with the term, else 0, so that documents can be counted by adding up rows.
+    """
     out = []
     for value in text.to_pylist():
         value = value or ""
         found = entities(value)
         row = {f"n_{k}": len(s) for k, s in zip(KINDS, found)}
         row["spans"] = ",".join(f"{k}:{a}:{b}" for k, spans in zip(KINDS, found) for a, b in spans)
-        row["meetings"] = []
+        row["meetings"], known = [], set()
         covered = sorted(s for spans in found for s in spans)
         for a, b in covered:
             left, right = value[max(0, a - REACH):a], value[b:b + REACH]
@@ -101,7 +105,9 @@ def inspect(text: pa.Array) -> pa.Array:
             near = re.sub(r"\S*[@0-9]\S*", " ", left[left.find(" ") + 1:] + " " + right[:right.rfind(" ") + 1])
             terms = np.unique(hashes(near, LETTER))
             around, entity = int(terms.sum()), int(hashes(value[a:b], np.ones(256, bool))[0])
-            row["meetings"] += [{"entity": entity, "term": int(t), "around": around} for t in terms]
+            for t in map(int, terms):
+                row["meetings"].append({"entity": entity, "term": t, "around": around, "new": (entity not in known) + ((entity, t) not in known)})
+                known |= {entity, (entity, t)}
         out.append(row)
     return pa.array(out, _FOUND)
 
@@ -111,39 +117,60 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(key, term, start, end) of every occurrence of ``terms`` in whole texts.
+def term_words(text: pa.Array, bits: np.ndarray):
+    """(first row, bytes, offsets, rows, terms, starts, ends) of the words in a filter, for successive runs of texts."""
+    for row, data, offsets in chunks(text):
+        starts, ends, rows = words(data, offsets, LETTER)
+        term = span_hash(running_hash(data), starts, ends).view(np.int64)
+        hit = in_filter(bits, term)
+        yield row, data, offsets, rows[hit], term[hit], starts[hit], ends[hit]
 
-    The filter lets a few other terms through, with all their occurrences.
+
+def document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, n_term): the number of documents that hold each of ``terms``, and a few other terms.
+
+    Tasks add up what they read, so a word of every document costs few rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(membership(terms))
+
+    def count(batches):
+        for batch in batches:
+            for _, _, _, rows, term, _, _ in term_words(batch["text"], shared.value):
+                order = np.lexsort((rows, term))
+                rows, term = rows[order], term[order]
+                new = (np.diff(rows, prepend=-1) != 0) | (np.diff(term, prepend=0) != 0)
+                found, n = np.unique(term[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["term", "n"])
+
+    return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(key, term, start, end) of every occurrence of ``terms``, and of a few other terms, in whole texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(membership(terms.select("term")))
     schema = pa.schema([("key", pa.int64()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
     def find(batches):
         for batch in batches:
             keys = batch["key"].to_numpy()
-            for row, data, offsets in chunks(batch["text"]):
-                starts, ends, rows = words(data, offsets, LETTER)
-                term = span_hash(running_hash(data), starts, ends).view(np.int64)
-                hit = in_filter(shared.value, term)
+            for row, data, offsets, rows, term, starts, ends in term_words(batch["text"], shared.value):
                 points = np.zeros(len(data) + 1, np.int64)
                 np.cumsum((data & 0xC0) != 0x80, out=points[1:])
-                first = points[offsets[rows[hit]]]
-                yield pa.RecordBatch.from_arrays([keys[row + rows[hit]], term[hit], points[starts[hit]] - first, points[ends[hit]] - first], schema=schema)
+                first = points[offsets[rows]]
+                yield pa.RecordBatch.from_arrays([keys[row + rows], term, points[starts] - first, points[ends] - first], schema=schema)
 
     return docs.select(row_key(docs).alias("key"), "text").mapInArrow(find, "key long, term long, start long, end long")
 
 
-def disclosing_terms(meetings: DataFrame, found: DataFrame, n_docs: int) -> DataFrame:
+def disclosing_terms(meetings: DataFrame, with_term: DataFrame, n_docs: int) -> DataFrame:
     """(term, disclosure): the largest share of an entity's information that a term gives away.
 
     With P(e) the share of documents that hold entity e and P(e|t) that share
     among documents with term t, the disclosure is log P(e|t)/P(e) divided by
     -log P(e): 1 if the term tells the entity for certain, 0 if it tells nothing.
     """
-    with_term = found.select("key", "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    with_entity = meetings.select("key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    both = (meetings.groupBy("entity", "term").agg(F.count_distinct("key").alias("n_both"), F.count_distinct("around").alias("n_around"))
+    with_entity = meetings.groupBy("entity").agg(F.count_if(F.col("new") == 2).alias("n_entity"))
+    both = (meetings.groupBy("entity", "term").agg(F.count_if(F.col("new") > 0).alias("n_both"), F.count_distinct("around").alias("n_around"))
             .where(F.col("n_around") >= LEAST_MEETINGS))
     information = F.log(F.lit(float(n_docs) + 1) / F.col("n_entity"))
     gained = F.log(F.col("n_both") / F.col("n_term")) + information
@@ -161,14 +188,14 @@ def find_private(docs: DataFrame) -> DataFrame:
     """
     inspected = stored(docs.select("doc_id", row_key(docs).alias("key"), F.arrow_udf(inspect, (
         "struct<n_email:long,n_ip:long,n_card:long,n_phone:long,spans:string,"
-        "meetings:array<struct<entity:long,term:long,around:long>>>"))("text").alias("f")), "private-data")
+        "meetings:array<struct<entity:long,term:long,around:long,new:int>>>"))("text").alias("f")), "private-data")
     meetings = inspected.select("key", F.explode("f.meetings").alias("m")).select("key", "m.*")
     # A term occurs at least where it meets entities: if even that is too often, it discloses nothing.
     n_docs = inspected.count()
-    candidates = stored(disclosing_terms(meetings, meetings, n_docs).select("term"), "disclosing-candidates")
-    found = stored(occurrences(docs, candidates), "term-occurrences")
-    # Counts alone decide which terms disclose; only the spans of those are joined.
-    terms = stored(disclosing_terms(meetings, found, n_docs), "disclosing-terms")
+    at_least = meetings.select("key", "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+    candidates = stored(disclosing_terms(meetings, at_least, n_docs).select("term"), "disclosing-candidates")
+    terms = stored(disclosing_terms(meetings, document_counts(docs, candidates), n_docs), "disclosing-terms")
+    found = occurrences(docs, terms)
     spans = (found.join(terms, "term").distinct().groupBy("key")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
     return inspected.join(spans, "key", "left").select(

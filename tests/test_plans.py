@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from tradelens.plans.erp import queries as erp
 from tradelens.plans.retail import queries as retail
 
@@ -27,3 +31,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     schema_line = [line for line in text.splitlines() if "ReadSchema" in line][0]
     for unused in ("customer_id", "sales_org", "currency", "plant"):
         assert unused not in schema_line
+
+
+@pytest.mark.parametrize("query, table", [
+    (erp.brand_monthly_performance, "sales_items"), (erp.outlet_coverage, "sales_orders"),
+    (retail.retail_category_mix, "order_items"), (retail.retail_reorder_alerts, "inventory")])
+def test_fact_table_is_scanned_once(spark, small_dir, query, table):
+    scans = re.findall(rf"FileScan parquet .*{table}\.parquet", plan_text(query(spark, small_dir)))
+    assert len(scans) == 1

@@ -29,16 +29,23 @@ def growth_on_row(measure: str, partition: Sequence[str], order: Sequence, back:
     return exact_ratio(F.col(measure) - prev, prev, 100, digits)
 
 
+def value_on_period(measure: str, partition: Sequence[str], month_col: str, back: int = 1) -> Column:
+    """The measure exactly ``back`` calendar months earlier, NULL if that month has no row.
+
+    A month index turns the calendar distance into a ``RANGE`` frame.
+    """
+    idx = F.year(month_col) * 12 + F.month(month_col)
+    w = Window.partitionBy(*partition).orderBy(idx).rangeBetween(-back, -back)
+    return F.first(F.col(measure)).over(w)
+
+
 def growth_on_period(measure: str, partition: Sequence[str], month_col: str, back: int = 1,
                      digits: int = 2) -> Column:
     """Percent change on the row exactly ``back`` calendar months earlier.
 
-    A month index turns the calendar distance into a ``RANGE`` frame, so a gap
-    month yields NULL instead of an older comparison.
+    A gap month yields NULL instead of an older comparison.
     """
-    idx = F.year(month_col) * 12 + F.month(month_col)
-    w = Window.partitionBy(*partition).orderBy(idx).rangeBetween(-back, -back)
-    prev = F.first(F.col(measure)).over(w)
+    prev = value_on_period(measure, partition, month_col, back)
     return exact_ratio(F.col(measure) - prev, prev, 100, digits)
 
 
@@ -56,12 +63,10 @@ def dense_rank_desc(measure: str, partition: Sequence[str] = ()) -> Column:
 def share_of_total(df: DataFrame, measure: str, out: str, digits: int = 2) -> DataFrame:
     """Add ``out`` = 100 x measure / grand total (exact rounding).
 
-    The grand total is a one-row aggregate, broadcast to every task.
+    The total is a window over the rows themselves, so their sources are read once.
     """
-    total = df.agg(F.sum(measure).alias("__total"))
-    return (df.crossJoin(F.broadcast(total))
-              .withColumn(out, exact_ratio(F.col(measure), F.col("__total"), 100, digits))
-              .drop("__total"))
+    total = F.sum(measure).over(Window.partitionBy())
+    return df.withColumn(out, exact_ratio(F.col(measure), total, 100, digits))
 
 
 def share_of_group(measure: str, partition: Sequence[str], digits: int | None = 2) -> Column:

@@ -16,7 +16,7 @@ from tradelens.functions.calendar import month_start
 from tradelens.functions.codes import age_bucket, decode_channel, plant_city, price_segment
 from tradelens.functions.numeric import exact_ratio, float_ratio
 from tradelens.operators.dedupe import distinct_rows, latest_per_key
-from tradelens.operators.windows import dense_rank_desc, growth_on_row, share_of_group
+from tradelens.operators.windows import dense_rank_desc, growth_on_period, growth_on_row, share_of_group, value_on_period
 
 MONEY = DecimalType(38, 2)
 DEFAULT_AS_OF = "2025-06-11"
@@ -157,6 +157,13 @@ def _channel_rows(sales_orders: DataFrame, ecommerce_orders: DataFrame) -> DataF
     return sales.unionByName(market)
 
 
+def _merged_channels(rows: DataFrame) -> DataFrame:
+    """One row per month and channel, both sources together."""
+    return rows.groupBy("sales_month", "channel").agg(
+        F.sum("monthly_revenue").cast(MONEY).alias("monthly_revenue"),
+        F.sum("order_count").cast("bigint").alias("order_count"))
+
+
 def _channel_percentages(rows: DataFrame, order) -> DataFrame:
     return rows.select(
         "sales_month", "channel", "monthly_revenue", "order_count",
@@ -168,10 +175,7 @@ def int_channel_sales_exact(sales_orders: DataFrame, ecommerce_orders: DataFrame
                             consolidate: bool = False) -> DataFrame:
     rows = _channel_rows(sales_orders, ecommerce_orders)
     if consolidate:
-        rows = (rows.groupBy("sales_month", "channel")
-                    .agg(F.sum("monthly_revenue").cast(MONEY).alias("monthly_revenue"),
-                         F.sum("order_count").cast("bigint").alias("order_count")))
-        return _channel_percentages(rows, ["sales_month"])
+        return _channel_percentages(_merged_channels(rows), ["sales_month"])
     return _channel_percentages(rows, ["sales_month", "__source"])
 
 
@@ -186,6 +190,19 @@ def int_channel_sales(sales_orders: DataFrame, ecommerce_orders: DataFrame,
     return e.withColumn("monthly_revenue", F.col("monthly_revenue").cast("double"))
 
 
+def channel_sales_calendar_yoy(sales_orders: DataFrame, ecommerce_orders: DataFrame) -> DataFrame:
+    """Monthly channel revenue against the same calendar month a year earlier.
+
+    A month without a row a year earlier has no comparison.
+    """
+    rows = _merged_channels(_channel_rows(sales_orders, ecommerce_orders))
+    earlier = value_on_period("monthly_revenue", ["channel"], "sales_month", 12)
+    return rows.select(
+        "sales_month", "channel", F.col("monthly_revenue").cast("double").alias("monthly_revenue"), "order_count",
+        earlier.cast("double").alias("revenue_year_earlier"),
+        growth_on_period("monthly_revenue", ["channel"], "sales_month", 12).alias("yoy_growth_pct"))
+
+
 def mart_executive_summary(channel_exact: DataFrame) -> DataFrame:
     m = channel_exact.groupBy("sales_month").agg(
         F.sum("monthly_revenue").cast(MONEY).alias("total_revenue"),
@@ -389,18 +406,14 @@ def brand_monthly_performance(sales_items: DataFrame, sales_orders: DataFrame,
         F.sum("net_value").cast(MONEY).alias("total_revenue"),
         F.sum(F.col("quantity") * F.col("cost_price")).cast(MONEY).alias("total_cogs"))
     agg = agg.withColumn("gross_profit", (F.col("total_revenue") - F.col("total_cogs")).cast(MONEY))
-    # Brand revenue per month is tiny next to the rows; the running sum runs on
-    # it and is joined back, so no window partition holds a whole brand's rows.
-    brand_month = agg.groupBy("brand", "order_month").agg(F.sum("total_revenue").alias("__bm"))
-    w = Window.partitionBy("brand").orderBy("order_month")
-    cum = brand_month.select("brand", "order_month", F.sum("__bm").over(w).alias("__cum"))
-    out = agg.join(cum, [agg["brand"].eqNullSafe(cum["brand"]),
-                         agg["order_month"] == cum["order_month"]], "left").drop(cum["brand"]).drop(cum["order_month"])
-    return out.select(
+    # A brand's rows are at most its materials x channels x months. The default
+    # frame takes in all rows of the current month.
+    through_month = Window.partitionBy("brand").orderBy("order_month")
+    return agg.select(
         "material_id", "brand", "category", "subcategory", "channel_name", "order_month", "total_qty",
         *_double("total_revenue", "total_cogs", "gross_profit"),
         exact_ratio("gross_profit", "total_revenue").alias("gross_margin_pct"),
-        F.col("__cum").cast("double").alias("cumulative_revenue"))
+        F.sum("total_revenue").over(through_month).cast("double").alias("cumulative_revenue"))
 
 
 def channel_brand_mix(sales_items: DataFrame, sales_orders: DataFrame, materials: DataFrame) -> DataFrame:
@@ -499,14 +512,19 @@ def erp_reorder_alerts(inventory_movements: DataFrame, as_of: str = DEFAULT_AS_O
 
 
 def outlet_coverage(sales_orders: DataFrame, distributors: DataFrame) -> DataFrame:
-    k = kept_sales_orders(sales_orders).select("distributor_id", "customer_id")
+    """Customers that each distributor serves, against all that order in its region.
+
+    Orders are reduced to pairs of distributor and customer. A region counts a
+    customer at the first of the distributors that serve it.
+    """
+    pairs = kept_sales_orders(sales_orders).select("distributor_id", "customer_id").distinct()
     d = distributors.select("distributor_id", "distributor_name", "region")
-    j = k.join(d, "distributor_id", "inner")
-    served = j.groupBy("distributor_id", "distributor_name", "region").agg(
-        F.count_distinct("customer_id").alias("served_customers"))
-    regional = j.groupBy(F.col("region").alias("__region")).agg(
-        F.count_distinct("customer_id").alias("region_customers"))
-    out = served.join(regional, served["region"].eqNullSafe(regional["__region"]), "left")
+    first = F.row_number().over(Window.partitionBy("region", "customer_id").orderBy("distributor_id")) == 1
+    served = (pairs.join(d, "distributor_id", "inner").withColumn("__first", first)
+              .groupBy("distributor_id", "distributor_name", "region").agg(
+                  F.count("customer_id").alias("served_customers"),
+                  F.count_if(F.col("__first") & F.col("customer_id").isNotNull()).alias("__first_served")))
+    out = served.withColumn("region_customers", F.sum("__first_served").over(Window.partitionBy("region")))
     return out.select("distributor_id", "distributor_name", "region", "served_customers",
                       "region_customers",
                       exact_ratio("served_customers", "region_customers").alias("coverage_pct"))

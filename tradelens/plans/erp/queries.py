@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.plans.erp import models as m
 from tradelens.plans.erp import reports as r
+from tradelens.plans.erp.reconciliation import reconcile_sales
 from tradelens.sources.tables import Sources
 
 
@@ -174,6 +175,16 @@ def erp_plant_stock_value(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- extensions
 
+def channel_sales_calendar_yoy(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return m.channel_sales_calendar_yoy(s.sales_orders, s.ecommerce_orders)
+
+
+def ledger_sales_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return reconcile_sales(s.sales_orders, s.gl_postings)
+
+
 def brand_monthly_performance(spark: SparkSession, base: str) -> DataFrame:
     s = _src(spark, base)
     return m.brand_monthly_performance(s.sales_items, s.sales_orders, s.materials)

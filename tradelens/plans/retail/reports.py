@@ -6,7 +6,7 @@ labels) stays in Spark; each function returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import month_label_iso, month_label_long
@@ -75,11 +75,11 @@ def retail_category_mix(menu: DataFrame) -> DataFrame:
 
 
 def retail_reorder_alerts(forecast: DataFrame) -> DataFrame:
-    flagged = forecast.where(F.col("reorder_flag"))
-    count = flagged.agg(F.count(F.lit(1)).alias("alert_count"))
-    return flagged.crossJoin(F.broadcast(count)).select(
+    """Flagged positions with their number; at most one per branch and ingredient."""
+    return forecast.where(F.col("reorder_flag")).select(
         "inventory_id", "branch_name", "ingredient_name", "current_stock", "unit",
-        "est_daily_usage", "days_of_stock_remaining", "alert_count")
+        "est_daily_usage", "days_of_stock_remaining",
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("alert_count"))
 
 
 def retail_branch_stock(forecast: DataFrame) -> DataFrame:

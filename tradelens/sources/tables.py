@@ -11,6 +11,8 @@ RETAIL_TABLES = ("branches", "products", "ingredients", "pos_orders", "order_ite
 # Distributor sources.
 ERP_TABLES = ("distributors", "materials", "sales_orders", "sales_items",
               "inventory_movements", "ecommerce_orders")
+# The distributor's posted ledger.
+LEDGER_TABLES = ("gl_postings",)
 # Shared star-schema tables used as stand-in outlets and sales.
 SHARED_TABLES = ("customer", "nation", "region", "orders")
 
@@ -35,7 +37,7 @@ class Sources:
         return read_table(self.spark, self.base, name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RETAIL_TABLES or name in ERP_TABLES or name in SHARED_TABLES:
+        if name in RETAIL_TABLES or name in ERP_TABLES + LEDGER_TABLES or name in SHARED_TABLES:
             return self.table(name)
         raise AttributeError(name)
 

@@ -199,15 +199,20 @@ def group_pairs(rare: DataFrame, groups: DataFrame) -> DataFrame:
         return lists(place[hit].astype(np.int32), np.bincount(rows[hit], minlength=len(tokens)))
 
     # A set shares none of the tokens before its first common one, so it is similar only to sets up to this size.
-    limit = F.least("n", F.floor((F.col("n") - F.get("places", F.lit(0))) * (100 + LEAST_PERCENT) / LEAST_PERCENT + 1e-6) - F.col("n"))
+    largest = lambda both: F.floor(both * (100 + LEAST_PERCENT) / LEAST_PERCENT + 1e-6) - F.col("n")
+    limit = F.least("n", largest(F.col("n") - F.get("places", F.lit(0))))
+    # Counting needs only the first tokens that two sets share, at most 1 + n / SHARED_PART of them. A token in
+    # place i is one of these only in sets that share no more than that many tokens before it and n - i from it on.
+    reach = lambda i: largest(F.col("n") - i + F.floor(F.col("n") / SHARED_PART))
     needed = F.floor(F.ceil(F.col("n") * LEAST_PERCENT / 100) / SHARED_PART) + 1
     rows = (own.withColumn("places", F.arrow_udf(places, "array<int>")("tokens")).withColumn("limit", limit)
             .where((F.size("places") >= needed) & (F.col("limit") * 100 >= F.col("n") * LEAST_PERCENT))
-            .select("node", "n", "group", "limit", F.explode(F.transform("places", lambda i: F.get("tokens", i))).alias("token"))
+            .select("node", "n", "group", "limit", F.explode(F.transform("places", lambda i: F.struct(F.get("tokens", i).alias("token"), reach(i).alias("reach")))).alias("use"))
+            .select("node", "n", "group", "limit", "use.*").where(F.col("reach") * 100 >= F.col("n") * LEAST_PERCENT)
             .join(used, "token", "left_semi"))
     rows = stored(rows, "token-rows")
-    matrix = rows.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    opened = (rows.join(matrix, "token").where("group != other and least <= limit")
+    matrix = rows.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("far"))
+    opened = (rows.join(matrix, "token").where("group != other and least <= limit and least <= reach and n <= far")
               .where(F.col("most") * 100 >= F.col("n") * LEAST_PERCENT)
               .groupBy("node", "n", "limit", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed))
     members = rows.select("group", "node").distinct().join(own.select("node", "n", "parity"), "node").select(

@@ -9,10 +9,11 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.compare import assert_same_rows
 from tradelens.plans.retail import models as retail
-from tradelens.sources import files, landing, loads, schemas
+from tradelens.sources import files, landing, loads, queries, schemas
 from tradelens.streaming import upsert
 
 D = Decimal
@@ -60,7 +61,13 @@ def test_cursor_extract_strict_and_lookback(spark):
     assert [r["order_id"] for r in loads.extract_after_cursor(df, "order_date", mark).collect()] == [2]
     back = loads.extract_after_cursor(df, "order_date", mark, timedelta(minutes=1))
     assert sorted(r["order_id"] for r in back.collect()) == [0, 1, 2]
-    assert loads.next_mark(back, "order_date", ts(mark)) == ts("2025-01-01 10:01:00")
+
+
+@pytest.mark.parametrize("mark, expected", [("2020-01-01 00:00:00", None), ("2999-01-01 00:00:00", "2999-01-01 00:00:00")])
+def test_cursor_extract_reports_its_new_mark(spark, small_dir, mark, expected):
+    report = Observation()
+    rows = queries.orders_cursor_extract(spark, small_dir, mark, report=report).collect()
+    assert report.get["mark"] == (ts(expected) if expected else max(r["order_date"] for r in rows))
 
 
 def test_cursor_filter_reaches_parquet_scan(spark, small_dir):

@@ -17,8 +17,12 @@ def key_uniqueness_check(spark: SparkSession, base: str) -> DataFrame:
     return checks.key_uniqueness(_tables(spark, base))
 
 
-def required_value_check(spark: SparkSession, base: str) -> DataFrame:
-    return checks.required_values(_tables(spark, base))
+def required_value_check(spark: SparkSession, base: str, rows_of: str | None = None) -> DataFrame:
+    """Missing values per required column, or the rows of table ``rows_of`` that miss any."""
+    tables = _tables(spark, base)
+    if rows_of is not None:
+        return checks.rows_missing(tables[rows_of], checks.REQUIRED_COLUMNS[rows_of])
+    return checks.required_values(tables)
 
 
 def reference_integrity_check(spark: SparkSession, base: str) -> DataFrame:

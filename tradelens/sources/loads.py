@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators.dedupe import latest_per_key
@@ -101,10 +101,15 @@ def extract_after_cursor(source: DataFrame, cursor: str, mark,
     return source.where(F.col(cursor) > F.lit(mark.isoformat(sep=" ")).cast(ctype))
 
 
-def next_mark(extracted: DataFrame, cursor: str, previous):
-    """The new mark after an extract: its greatest cursor, or the previous mark."""
-    value = extracted.agg(F.max(cursor)).first()[0]
-    return previous if value is None else max(value, previous)
+def observe_mark(extracted: DataFrame, cursor: str, previous: datetime | str, report: Observation | str) -> DataFrame:
+    """``extracted``, which also reports ``mark`` when it runs, without a second pass.
+
+    The mark is the greatest cursor value, or ``previous`` if no row has a
+    greater one. An ``Observation`` gives it through ``get``; under a name, it
+    goes to the session's query listeners.
+    """
+    before = F.lit(str(previous)).cast(extracted.schema[cursor].dataType)
+    return extracted.observe(report, F.greatest(F.max(cursor), before).alias("mark"))
 
 
 def append_evolving(batch: DataFrame, path: str) -> DataFrame:

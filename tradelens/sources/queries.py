@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tradelens.session import new_work_dir
 from tradelens.sources import landing, loads
@@ -34,6 +34,8 @@ def sales_orders_as_of(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
 
 
 def orders_cursor_extract(spark: SparkSession, base: str, mark: str = DEFAULT_CUTOVER,
-                          lookback: timedelta | None = None) -> DataFrame:
-    """Orders newer than the loaded mark, optionally reaching back ``lookback``."""
-    return loads.extract_after_cursor(Sources(spark, base).pos_orders, "order_date", mark, lookback)
+                          lookback: timedelta | None = None,
+                          report: Observation | str = "orders_cursor_extract") -> DataFrame:
+    """Orders newer than the loaded mark, optionally reaching back ``lookback``; ``report`` gets the new mark."""
+    orders = loads.extract_after_cursor(Sources(spark, base).pos_orders, "order_date", mark, lookback)
+    return loads.observe_mark(orders, "order_date", mark, report)

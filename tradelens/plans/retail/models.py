@@ -194,7 +194,7 @@ def mart_inventory_forecast(inventory: DataFrame, ingredients: DataFrame, branch
     paid = paid_orders(pos_orders).select("order_id", "branch_id")
     lines = one_row_per_key(order_items, "item_id").select("order_id", "product_id", "quantity")
     usage = (lines.join(paid, "order_id")
-                  .join(F.broadcast(recipe), "product_id")
+                  .join(recipe, "product_id")
                   .groupBy("branch_id", "ingredient_id")
                   .agg(F.sum(F.col("quantity") * F.col("qty_required")).alias("__usage")))
     stock = stg_inventory(inventory, ingredients, as_of)

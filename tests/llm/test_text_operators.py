@@ -100,6 +100,14 @@ def test_likelihood_matches_counts(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_likelihood_learns_word_order_from_every_text(spark):
+    # Made-up texts in which each word decides the next one.
+    text = lambda k: " ".join(f"w{(k + 7 * i) % 40}" for i in range(12))
+    score = lambda n: lm.score_texts(frame(spark, [(k, text(k)) for k in range(40)]).select("doc_id", "text"),
+                                     spark.range(n).select(F.col("id").alias("doc_id"), F.udf(text)("id").alias("text"))).agg(F.avg("score")).first()[0]
+    assert score(30000) > score(3000) + 2
+
+
 def test_personal_data_and_disclosing_terms(spark):
     # Invented addresses and numbers.
     value = "é a.b@c.de, 10.0.0.256 10.0.0.25 or 4111 1111 1111 1111, +49 (30) 1234-567 x@y @"

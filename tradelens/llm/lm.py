@@ -3,8 +3,10 @@
 Frequent words are classes of their own; all other words share classes by
 their endings. The model predicts the class of a token from the classes before
 it (each position scales the class vectors in its own way), and corpus counts
-split a class's probability among its words. Training is noise-contrastive;
-scoring normalises over all classes by batched matrix products.
+split a class's probability among its words. Training is noise-contrastive and
+reads every text once: tasks learn side by side from the same parameters, which
+are averaged before the next share of the texts. Scoring normalises over all
+classes by batched matrix products.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, fold, sample_ids, stored
+from tradelens.llm.common import documents, fold, stored
 from tradelens.llm.textarrays import chunks, lists, running_hash, span_hash, words
 
 #: Classes: the end of a text, frequent words, and groups of words with like endings.
@@ -28,10 +31,14 @@ CLASSES = 1 + WORD_CLASSES + ENDINGS
 #: Tokens of context and length of the class vectors.
 CONTEXT = 4
 WIDTH = 16
-#: Documents that the class model learns from; word counts come from all.
-TRAINING_TEXTS = 3000
 NOISE = 64
 BATCH = 1024
+#: Shares of the texts after which the tasks' parameters are averaged.
+SHARES = 4
+#: Tokens that make another task worthwhile: one with few tokens learns little by itself.
+TOKENS_PER_TASK = 1 << 20
+#: Tasks that add up the parameters of all others.
+ADDING_TASKS = 8
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 17
 #: Distinct words that a task holds before it passes their counts on.
@@ -98,44 +105,98 @@ def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(back >= first[:, None], classes[np.maximum(back, 0)], CLASSES)
 
 
-def fit(texts: list[np.ndarray], seed: int = 3) -> ClassModel:
-    """Train on class sequences by noise-contrastive estimation with AdaGrad steps."""
+def parts(values: np.ndarray) -> list[np.ndarray]:
+    """Views of a flat parameter vector, in the order of ``ClassModel``."""
+    shapes = ((CLASSES + 1, WIDTH), (CONTEXT, WIDTH), (CLASSES, WIDTH), (CLASSES,))
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(values, ends[:-1]), shapes)]
+
+
+def untrained(noise: np.ndarray, seed: int = 3) -> np.ndarray:
+    """Two rows: the first parameters, and the squared slopes that AdaGrad adds up."""
     random = np.random.default_rng(seed)
-    sequence = np.concatenate([np.zeros(0, np.int64), *texts]).astype(np.int64)
-    lengths = np.array([len(t) for t in texts], np.int64)
-    first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    noise = (np.bincount(sequence, minlength=CLASSES) + 0.5) / (len(sequence) + 0.5 * CLASSES)
-    inputs = random.normal(0, 0.3, (CLASSES + 1, WIDTH))
-    outputs = random.normal(0, 0.1, (CLASSES, WIDTH))
-    scales, bias = np.full((CONTEXT, WIDTH), 1 / CONTEXT), np.log(noise)
-    squares = [np.full_like(x, 1e-2) for x in (inputs, scales, outputs, bias)]
-    before = contexts(sequence, first) if len(sequence) else np.zeros((0, CONTEXT), np.int64)
-    order = random.permutation(len(sequence))
+    values = [random.normal(0, 0.3, (CLASSES + 1, WIDTH)), np.full((CONTEXT, WIDTH), 1 / CONTEXT),
+              random.normal(0, 0.1, (CLASSES, WIDTH)), np.log(noise)]
+    flat = np.concatenate([v.ravel() for v in values])
+    return np.stack([flat, np.full_like(flat, 1e-2)]).astype(np.float32)
+
+
+def add_rows(rows: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the ``rows`` of each place below ``size``."""
+    cells = place[:, None] * WIDTH + np.arange(WIDTH)
+    return np.bincount(cells.ravel(), rows.ravel(), size * WIDTH).reshape(size, WIDTH)
+
+
+def train(state: np.ndarray, noise: np.ndarray, classes: np.ndarray, first: np.ndarray, random: np.random.Generator) -> None:
+    """Change ``state`` by noise-contrastive AdaGrad steps over all tokens."""
+    inputs, scales, outputs, bias = parts(state[0])
+    log_noise = np.log(NOISE * noise).astype(np.float32)
+    before = contexts(classes, first)
+    order = random.permutation(len(classes))
     for start in range(0, len(order), BATCH):
         at = order[start:start + BATCH]
-        target, context = sequence[at], before[at]
+        target, context = classes[at], before[at]
         sampled = random.choice(CLASSES, NOISE, p=noise)
-        vectors = inputs[context]
+        vectors, chosen, others = inputs[context], outputs[target], outputs[sampled]
         predicted = np.einsum("bcw,cw->bw", vectors, scales)
         # Each token is told apart from the same NOISE samples of the class frequencies.
-        real = np.einsum("bw,bw->b", predicted, outputs[target]) + bias[target] - np.log(NOISE * noise[target])
-        fake = predicted @ outputs[sampled].T + bias[sampled] - np.log(NOISE * noise[sampled])
+        real = np.einsum("bw,bw->b", predicted, chosen) + bias[target] - log_noise[target]
+        fake = predicted @ others.T + bias[sampled] - log_noise[sampled]
         up = -1 / (1 + np.exp(np.clip(real, -30, 30))) / len(at)
         down = 1 / (1 + np.exp(-np.clip(fake, -30, 30))) / len(at)
-        slope = np.zeros((len(at), CLASSES))
-        np.add.at(slope.T, sampled, down.T)
-        slope[np.arange(len(at)), target] += up
-        to_predicted = slope @ outputs
-        to_inputs = np.zeros_like(inputs)
-        for c in range(CONTEXT):
-            hot = np.zeros((len(at), CLASSES + 1))
-            hot[np.arange(len(at)), context[:, c]] = 1
-            to_inputs += hot.T @ (to_predicted * scales[c])
-        slopes = (to_inputs, np.einsum("bw,bcw->cw", to_predicted, vectors), slope.T @ predicted, slope.sum(axis=0))
-        for value, change, square in zip((inputs, scales, outputs, bias), slopes, squares):
-            square += change**2
-            value -= 0.1 * change / np.sqrt(square)
-    return ClassModel(*(x.astype(np.float32) for x in (inputs, scales, outputs, bias)))
+        to_predicted = down @ others + up[:, None] * chosen
+        to_inputs = add_rows((to_predicted[:, None] * scales).reshape(-1, WIDTH), context.ravel(), CLASSES + 1)
+        to_outputs = add_rows(np.concatenate([up[:, None] * predicted, down.T @ predicted]), np.concatenate([target, sampled]), CLASSES)
+        to_bias = np.bincount(np.concatenate([target, sampled]), np.concatenate([up, down.sum(axis=0)]), CLASSES)
+        change = np.concatenate([to_inputs.ravel(), np.einsum("bw,bcw->cw", to_predicted, vectors).ravel(), to_outputs.ravel(), to_bias])
+        state[1] += change**2
+        state[0] -= 0.1 * change / np.sqrt(state[1])
+
+
+def fit(texts: DataFrame, noise: np.ndarray, n_tokens: int, keys: np.ndarray, values: np.ndarray) -> ClassModel:
+    """Learn from every text of (doc_id, text), given the share of each class in all tokens.
+
+    ``keys`` and ``values`` hold the words that are classes of their own.
+    """
+    state = untrained(noise)
+    schema = "task int, tokens long, state array<double>"
+
+    def row(task: int, tokens: int, total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([task], pa.int32()), pa.array([tokens], pa.int64()), lists(total.ravel(), np.array([total.size]))],
+                                          ["task", "tokens", "state"])
+
+    def total(batches):
+        """One row with the sums, if there are any rows."""
+        tokens, sums = 0, None
+        for batch in batches:
+            for n, values in zip(batch["tokens"].to_pylist(), batch["state"]):
+                values = values.values.to_numpy()
+                tokens, sums = tokens + n, values if sums is None else sums + values
+        if sums is not None:
+            yield row(0, tokens, sums)
+
+    for share in range(SHARES):
+        shared = texts.sparkSession.sparkContext.broadcast((state, noise, keys, values))
+
+        def learn(batches, share=share, shared=shared):
+            start, noise, keys, values = shared.value
+            own, tokens, task = start.copy(), 0, TaskContext.get().partitionId()
+            random = np.random.default_rng([share, task])
+            for batch in batches:
+                for _, data, offsets in chunks(batch["text"]):
+                    classes, _, _, first = text_classes(data, offsets, keys, values)
+                    train(own, noise, classes, first, random)
+                    tokens += len(classes)
+            if tokens:
+                yield row(task, tokens, own.astype(float) * tokens)
+
+        part = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES)) == share).select("text")
+        learned = part.coalesce(max(1, n_tokens // TOKENS_PER_TASK)).mapInArrow(learn, schema)
+        # In the order of tasks, so that sums are the same on every run.
+        sums = learned.repartition(ADDING_TASKS, "task").sortWithinPartitions("task").mapInArrow(total, schema).toArrow()
+        for batch in total(sums.to_batches()):
+            state = (batch["state"].values.to_numpy() / batch["tokens"][0].as_py()).reshape(state.shape).astype(np.float32)
+    return ClassModel(*parts(state[0]))
 
 
 def log_probabilities(model: ClassModel, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -205,11 +266,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     share = np.log10(totals[:, 0] + 0.5 * (totals[:, 1] + 1))
 
     class_keys, class_values = word[own > 0], own[own > 0]
-    pick = F.arrow_udf(lambda text: sequences(text, class_keys, class_values), "array<int>")
-    known = training.where(F.col("doc_id").isNotNull())
-    sample = (known.join(sample_ids(known, "doc_id", TRAINING_TEXTS), "doc_id", "left_semi")
-              .select("doc_id", pick("text").alias("classes")).orderBy("doc_id").toArrow())["classes"].combine_chunks()
-    model = fit(np.split(sample.flatten().to_numpy(), sample.offsets.to_numpy()[1:-1]) if len(sample) else [])
+    frequency = totals[:, 0].copy()
+    frequency[0] = n_texts
+    frequency[own[own > 0]] = n[own > 0]
+    noise = (frequency + 0.5) / (frequency.sum() + 0.5 * CLASSES)
+    model = fit(training, noise, train_tokens, class_keys, class_values)
     shared = spark.sparkContext.broadcast((word, n, own, class_keys, class_values, share, n_texts, model))
 
     def measure(text: pa.Array) -> pa.Array:
@@ -254,16 +315,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("_m.model") + tail).alias("score"))
 
 
-def sequences(text: pa.Array, keys: np.ndarray, values: np.ndarray) -> pa.Array:
-    """The token classes of each text."""
-    found, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for _, data, offsets in chunks(text):
-        classes, rows, _, _ = text_classes(data, offsets, keys, values)
-        found.append(classes.astype(np.int32))
-        counts.append(np.bincount(rows, minlength=len(offsets) - 1))
-    return lists(np.concatenate(found), np.concatenate(counts))
-
-
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Model score of every document, learned from four of five folds."""
     docs = documents(spark, folder).select("doc_id", "text", (fold(F.col("doc_id"), 5) == 1).alias("held_out"))

@@ -66,6 +66,17 @@ def test_templates_find_changed_questions(spark):
     assert [r.doc_id for r in decontamination.without_questions(docs, bench).orderBy("doc_id").collect()] == [3, 4]
 
 
+def test_questions_are_found_beside_changed_versions_and_lone_marks(spark):
+    # A made-up question whose values repeat.
+    item = "A shop sells 12 pens and 30 books on Monday and then 12 pens and 30 books again before it closes for good"
+    other = item.replace("12", "17").replace("30", "45")
+    mixed = item.replace("12", "17", 1).replace("30", "45", 1)
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = frame(spark, [(1, f"{item} {other}"), (2, f"# Sales | today * {item}"), (3, mixed), (4, f"{other} & {item.replace('and then', 'and only then')}")])
+    found = {r.doc_id: (r.coverage, r.changed) for r in decontamination.find_questions(docs, bench).collect()}
+    assert found.keys() == {1, 2, 4} and found[1] == found[2] == (1.0, False)
+
+
 def test_mixing_reaches_target_rates(spark):
     rows = [(k, f"t{k}", "en", "big" if k % 4 else None, 1) for k in range(4000)]
     docs = spark.createDataFrame(rows, DOCS)

@@ -23,55 +23,78 @@ NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|"
 
 
-def raw_words(text: Column) -> Column:
+def split_words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), WORD_GAP, -1)
 
 
+def raw_words(text: Column) -> Column:
+    """The words as they stand, without those that are only punctuation."""
+    return F.filter(split_words(text), lambda w: F.translate(w, PUNCTUATION, "") != "")
+
+
 def template_words(text: Column) -> Column:
     """The words as ``raw_words``, with placeholders, in lower case, without punctuation."""
     text = F.regexp_replace(text, r"(?<=[^.!?\s][\x20\x09-\x0D])\p{Lu}\p{Ll}+", NAME)
     text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     text = F.regexp_replace(text, NUMBER + r"([\x20\x09-\x0D]?)(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")\b", NUMBER + "$1" + UNIT)
-    return raw_words(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ" + PUNCTUATION, "abcdefghijklmnopqrstuvwxyz"))
+    return split_words(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ" + PUNCTUATION, "abcdefghijklmnopqrstuvwxyz"))
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash for each run of ``WINDOW`` words; a shorter text has none."""
+def window_hashes(words: Column, size: Column) -> Column:
+    """A hash for each run of ``size`` words; a shorter text has none."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.transform(F.array(hashes), lambda all_: F.when(F.size(all_) >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size(all_) - WINDOW + 1), lambda i: F.xxhash64(F.slice(all_, i, WINDOW)))))[0]
+    return F.transform(F.array(hashes), lambda all_: F.when(F.size(all_) >= size, F.transform(
+        F.sequence(F.lit(1), F.size(all_) - size + 1), lambda i: F.xxhash64(F.slice(all_, i, size)))))[0]
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, row, item_id, coverage, changed): benchmark items that documents hold.
 
     ``row`` names the document row by its content; ``changed`` tells that values
-    differ. Null texts hold nothing, and items of fewer than ``WINDOW`` words,
+    differ. Null texts hold nothing. Items of fewer than ``WINDOW`` words,
     which chance could repeat, are not looked for. Repeated rows give one result.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    windows = items.withColumns({"words": raw_words(F.col("text")), "template": template_words(F.col("text"))})
-    windows = stored(windows.select("item_id", "words", "template", F.posexplode(window_hashes(F.col("template"))).alias("item_place", "window"))
-                     .select("item_id", "item_place", "window", F.slice("words", F.col("item_place") + 1, WINDOW).alias("item_words"),
-                             F.slice("template", F.col("item_place") + 1, WINDOW).alias("template")), "benchmark-windows")
-    wanted = stored(windows.select("window").distinct(), "benchmark-hashes")
+    windows = items.withColumns({"words": raw_words(F.col("text")), "template": template_words(F.col("text"))}).where(F.size("words") >= WINDOW)
+    windows = windows.withColumn("size", F.least(F.size("words"), F.lit(WINDOW)))
+    windows = stored(windows.select("item_id", "words", "template", "size", F.posexplode(window_hashes(F.when(F.col("size") < WINDOW, F.col("words")).otherwise(F.col("template")), F.col("size"))).alias("item_place", "window"))
+                     .select("item_id", "item_place", "window", "size", F.size("words").alias("n_words"),
+                             F.slice("words", F.col("item_place") + 1, F.col("size")).alias("item_words"),
+                             F.slice("template", F.col("item_place") + 1, F.col("size")).alias("template")), "benchmark-windows")
+    wanted = stored(windows.select("window", "size").distinct(), "benchmark-hashes")
     row = F.xxhash64("doc_id", "text")
-    hits = stored(docs.select(row.alias("row"), F.posexplode(window_hashes(template_words(F.col("text")))).alias("place", "window"))
-                  .join(wanted, "window"), "benchmark-hits")
+    hits = None
+    for size in sorted({WINDOW, *(r["size"] for r in wanted.select("size").distinct().collect())}):
+        words = template_words(F.col("text")) if size == WINDOW else raw_words(F.col("text"))
+        places = F.posexplode(window_hashes(words, F.lit(size))).alias("place", "window")
+        held = docs.select(row.alias("row"), places).join(wanted.where(F.col("size") == size), "window")
+        hits = held if hits is None else hits.union(held)
+    hits = stored(hits, "benchmark-hits")
     opened = (docs.select("doc_id", row.alias("row"), "text").join(stored(hits.select("row").distinct(), "hit-documents"), "row")
               .select("doc_id", "row", raw_words(F.col("text")).alias("words")).dropDuplicates(["row"]))
-    found = stored(hits.join(opened, "row").select("doc_id", "row", "window", F.slice("words", F.col("place") + 1, WINDOW).alias("words"))
-                   .distinct().join(windows, "window"), "benchmark-matches")
+    found = (hits.join(opened, "row").select("doc_id", "row", "place", "window", "size", F.slice("words", F.col("place") + 1, F.col("size")).alias("words"))
+             .join(windows, ["window", "size"]).where((F.col("size") == WINDOW) | (F.col("words") == F.col("item_words"))))
     slots = F.filter(F.arrays_zip("template", "item_words", "words"), lambda s: s["template"].rlike(f"[{NUMBER}{UNIT}{NAME}]"))
-    values = (found.select("row", "item_id", F.explode(slots).alias("slot")).groupBy("row", "item_id", "slot.item_words")
-              .agg(F.count_distinct("slot.words").alias("versions"), F.max(F.col("slot.words") != F.col("slot.item_words")).alias("changed"))
-              .groupBy("row", "item_id").agg(F.avg((F.col("versions") == 1).cast("int")).alias("consistent"), F.max("changed").alias("changed")))
-    sizes = windows.groupBy("item_id").agg(F.count_distinct("item_place").alias("n"))
-    return (found.groupBy("row", "item_id").agg(F.first("doc_id").alias("doc_id"), F.count_distinct("item_place").alias("held"))
-            .join(sizes, "item_id").join(values, ["row", "item_id"], "left")
-            .withColumn("coverage", F.col("held") / F.col("n"))
-            .where((F.col("coverage") >= LEAST_COVERAGE) & (F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT))
-            .select("doc_id", "row", "item_id", "coverage", F.coalesce("changed", F.lit(False)).alias("changed")))
+    values = F.transform(slots, lambda s: F.struct(s["item_words"].alias("item"), s["words"].alias("here")))
+    merged = lambda column: F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
+    shifts = stored(found.select("doc_id", "row", "item_id", "n_words", (F.col("place") - F.col("item_place")).alias("shift"),
+                                 F.array("item_place").alias("places"), values.alias("values"))
+                    .groupBy("row", "item_id", "n_words", "shift").agg(F.first("doc_id").alias("doc_id"), merged("places"), merged("values")), "benchmark-matches")
+
+    # A document can hold an item several times with other values. Windows belong together if they are shifted alike,
+    # or, as words may be added or left out, by less than the item's length; else the document is taken as a whole.
+    near = lambda start: F.floor((F.col("shift") + start) / F.col("n_words"))
+    groups = [F.lit(0).cast("long"), F.col("shift").cast("long"), near(F.lit(0)), near(F.col("n_words") / 2)]
+    groups = F.array(*[F.struct(F.lit(k).alias("kind"), g.alias("at")) for k, g in enumerate(groups)])
+    once = F.filter(F.array_distinct("values.item"), lambda v: F.size(F.filter("values", lambda s: s["item"] == v)) == 1)
+    return (shifts.withColumn("group", F.explode(groups)).groupBy("row", "item_id", "n_words", "group")
+            .agg(F.first("doc_id").alias("doc_id"), merged("places"), merged("values"))
+            .withColumns({"coverage": F.size("places") / F.greatest(F.col("n_words") - WINDOW + 1, F.lit(1)),
+                          "consistent": F.when(F.size("values") == 0, 1.0).otherwise(F.size(once) / F.greatest(F.size(F.array_distinct("values.item")), F.lit(1))),
+                          "changed": F.exists("values", lambda s: s["item"] != s["here"])})
+            .where((F.col("coverage") >= LEAST_COVERAGE) & (F.col("consistent") >= LEAST_CONSISTENT))
+            .groupBy("row", "item_id").agg(F.first("doc_id").alias("doc_id"), F.min(F.struct((-F.col("coverage")).alias("less"), "changed")).alias("best"))
+            .select("doc_id", "row", "item_id", (-F.col("best.less")).alias("coverage"), "best.changed"))
 
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,12 @@ def test_questions_are_found_beside_changed_versions_and_lone_marks(spark):
     assert found.keys() == {1, 2, 4} and found[1] == found[2] == (1.0, False)
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is 2 + 2 ?"), (3, "***")], "item_id long, text string")
+    docs = frame(spark, [(1, "Quiz: Who wrote Hamlet? Nobody knows."), (2, "Who wrote Faust?"), (3, "So * What is 2 + 2 ?"), (4, "What is 3 + 3 ?"), (5, "***"), (6, "Who")])
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_questions(docs, bench).collect()} == {(1, 1), (3, 2)}
+
+
 def test_mixing_reaches_target_rates(spark):
     rows = [(k, f"t{k}", "en", "big" if k % 4 else None, 1) for k in range(4000)]
     docs = spark.createDataFrame(rows, DOCS)

@@ -51,11 +51,12 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, row, item_id, coverage, changed): benchmark items that documents hold.
 
     ``row`` names the document row by its content; ``changed`` tells that values
-    differ. Null texts hold nothing. Items of fewer than ``WINDOW`` words,
-    which chance could repeat, are not looked for. Repeated rows give one result.
+    differ. Null texts hold nothing. Items of fewer than ``WINDOW`` words, whose
+    template chance could repeat, must stand in the document word for word.
+    Repeated rows give one result.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    windows = items.withColumns({"words": raw_words(F.col("text")), "template": template_words(F.col("text"))}).where(F.size("words") >= WINDOW)
+    windows = items.withColumns({"words": raw_words(F.col("text")), "template": template_words(F.col("text"))}).where(F.size("words") > 0)
     windows = windows.withColumn("size", F.least(F.size("words"), F.lit(WINDOW)))
     windows = stored(windows.select("item_id", "words", "template", "size", F.posexplode(window_hashes(F.when(F.col("size") < WINDOW, F.col("words")).otherwise(F.col("template")), F.col("size"))).alias("item_place", "window"))
                      .select("item_id", "item_place", "window", "size", F.size("words").alias("n_words"),

@@ -144,6 +144,16 @@ def test_language_is_learned_and_und_without_letters(spark):
     assert [r.lang_pred for r in language.identify(odd, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
 
 
+def test_texts_in_no_taught_language_are_dropped(spark, mid_dir):
+    # Made-up letter junk and two sentences in languages without labelled texts.
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text", "lang")
+    odd = [(-1, "qzxv jwkq pfgh vvbx zzqj kxwv hjqz " * 9, None), (-2, "Правительство объявило вчера, что новые меры вступят в силу.", None),
+           (-3, "政府は昨日、新しい措置が来月から施行されると発表した。", None), (-4, "The government said yesterday that the new rules will start next month.", None)]
+    kept = language.keep_identified(docs.union(spark.createDataFrame(odd, docs.schema)))
+    assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-4]
+    assert kept.count() > 0.99 * docs.count()
+
+
 def test_toxicity_ignores_swapped_groups(spark):
     # Made-up labelled sentences in which one group is named more often in toxic ones.
     rows = [(k, f"the {'women' if k % 5 == 0 or k % 10 == 1 else 'men'} are {'kind people' if k % 5 else 'stupid idiots'} today", int(k % 5 == 0)) for k in range(400)]

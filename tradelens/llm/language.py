@@ -5,6 +5,9 @@ spectrum kernel on n-gram presence). Landmark texts span the kernel's space
 (Nystroem), and one ridge regression per language separates it from the rest.
 The kernel is a dot product of presence vectors, so landmarks and regression
 fold into one weight matrix, and texts are scored by a product with it.
+
+The regressions only compare languages. Whether a text is in any of them shows
+in how common its n-grams are among the labelled texts of the chosen language.
 """
 
 from __future__ import annotations
@@ -27,15 +30,18 @@ TEXTS_PER_LANGUAGE = 400
 LANDMARKS = 256
 RIDGE = 0.01
 UNKNOWN = "und"
-#: A text is kept as written in a language from this score on.
-LEAST_SCORE = 0.2
+#: A text is kept from this share of the familiarity that labelled texts usually have.
+LEAST_FAMILIAR = 0.3
 
 
 @dataclass
 class LanguageModel:
+    """``common`` holds the share of each language's texts that contain an n-gram."""
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    common: np.ndarray
+    least_familiar: float
 
 
 def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -57,11 +63,25 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return matrix.astype(np.float32) * scale[:, None].astype(np.float32)
 
 
+def familiarity(x: np.ndarray, common: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """How common the n-grams of each text are in its language: about 0 for random ones, 1 for the most common."""
+    n = np.maximum((x > 0).sum(axis=1), 1)
+    mean = (x @ common)[np.arange(len(x)), language] / np.sqrt(n)
+    usual = common.mean(axis=0)[language]
+    best = (np.cumsum(-np.sort(-common, axis=0), axis=0) / np.arange(1, DIMENSIONS + 1)[:, None])[n - 1, language]
+    return (mean - usual) / np.maximum(best - usual, 1e-6)
+
+
+def shares(x: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The share of each language's texts that contain an n-gram; ``known`` marks the language of each row."""
+    return ((x > 0).T.astype(np.float32) @ known.astype(np.float32)) / np.maximum(known.sum(axis=0), 1).astype(np.float32)
+
+
 def fit(texts: pa.Array, labels: list[str]) -> LanguageModel:
     """Learn from labelled texts; without any, every text is of unknown language."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32), np.zeros(0, np.float32))
+        return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32), np.zeros(0, np.float32), np.zeros((DIMENSIONS, 0), np.float32), 0.0)
     x = np.vstack([presence(data, offsets) for _, data, offsets in chunks(texts)])
     y = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
     chosen = np.random.default_rng(5).permutation(len(x))[:LANDMARKS]
@@ -73,7 +93,11 @@ def fit(texts: pa.Array, labels: list[str]) -> LanguageModel:
     mean, middle = features.mean(axis=0), y.mean(axis=0)
     centred = features - mean
     dual = np.linalg.solve(centred.T @ centred + RIDGE * len(x) * np.eye(centred.shape[1]) / 10, centred.T @ (y - middle))
-    return LanguageModel(languages, (to_features @ dual).astype(np.float32), (middle - mean @ dual).astype(np.float32))
+    # Each half of the texts is held against the other, as new texts will be.
+    known, half = y > 0, np.arange(len(x)) % 2 == 0
+    held_out = [familiarity(x[part], shares(x[~part], known[~part]), known[part].argmax(axis=1)) for part in (half, ~half)]
+    return LanguageModel(languages, (to_features @ dual).astype(np.float32), (middle - mean @ dual).astype(np.float32),
+                         shares(x, known), LEAST_FAMILIAR * float(np.median(np.concatenate(held_out))))
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
@@ -90,24 +114,33 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null texts and texts without a letter are ``und`` with score 0. Columns of
     these two names are replaced; all other columns and repeated rows stay.
     """
+    return _guessed(docs, model).drop("_familiar")
+
+
+def _guessed(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """As ``identify``, with ``_familiar``: whether the text is like those of its language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(text: pa.Array) -> pa.Array:
-        model, best, score = shared.value, [], []
+        model, best, score, familiar = shared.value, [], [], []
         for _, data, offsets in chunks(text):
-            margin = presence(data, offsets) @ model.weights + model.bias
+            x = presence(data, offsets)
+            margin = x @ model.weights + model.bias
             best.append(margin.argmax(axis=1))
+            familiar.append(familiarity(x, model.common, best[-1]) >= model.least_familiar)
             score.append(np.clip((1 + margin.max(axis=1)) / 2, 0, 1))
         names = pa.array(model.languages, pa.string()).take(pa.array(np.concatenate(best))) if best else pa.array([], pa.string())
-        return pa.StructArray.from_arrays([names, pa.array(np.concatenate(score).astype(float) if score else [], pa.float64())], ["lang", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(np.concatenate(score).astype(float) if score else [], pa.float64()),
+                                            pa.array(np.concatenate(familiar) if familiar else [], pa.bool_())], ["lang", "score", "familiar"])
 
-    guess = F.arrow_udf(predict, "struct<lang:string,score:double>")
+    guess = F.arrow_udf(predict, "struct<lang:string,score:double,familiar:boolean>")
     readable = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "_familiar": F.lit(False)})
     return (docs.withColumn("_guess", guess(F.col("text")))
             .withColumns({"lang_pred": F.when(readable, F.col("_guess.lang")).otherwise(UNKNOWN),
-                          "score": F.when(readable, F.col("_guess.score")).otherwise(0.0)})
+                          "score": F.when(readable, F.col("_guess.score")).otherwise(0.0),
+                          "_familiar": readable & F.col("_guess.familiar")})
             .drop("_guess"))
 
 
@@ -122,5 +155,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without rows whose text is in no language that the labelled rows teach."""
-    scored = identify(docs.withColumn("_text", F.col("text")), learn(docs))
-    return scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    return _guessed(docs, learn(docs)).where("_familiar").select(*docs.columns)

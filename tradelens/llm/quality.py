@@ -82,7 +82,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     documents are added to the trusted ones, so that few of them say little
     and none give ratios of 0.
     """
-    marked = docs.join(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+    # A merge join spills and scales with the texts, however many documents are trusted.
+    marked = docs.join(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct().hint("merge"), "doc_id", "left")
     # The outer form keeps Spark from hashing each text once more to leave out empty ones first.
     counts = (marked.select("trusted", F.explode_outer(gram_buckets(F.col("text"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("trusted")))

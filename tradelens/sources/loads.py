@@ -1,14 +1,13 @@
 """Load modes: replace, keyed merge (upsert), cursor extract, schema-evolving append.
 
 Plain Parquet has no transactions, so a new table is written beside the old one
-and takes its place by a rename once it is complete. A failed write leaves the
-old table as it was. The replaced folder stays beside the table, with
-``.__previous_`` in its name, until its owner removes it.
+and changes places with it by renaming once it is complete. A failed write
+leaves the old table as it was. One earlier version stays beside the table, in
+``<table>.__previous``; the next write goes there.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators.dedupe import latest_per_key
-from tradelens.sources.storage import exists, put_in_place
+from tradelens.sources.storage import exists, settle, swap
 
 # First cursor value when nothing has been loaded yet.
 INITIAL_MARK = "2010-01-01 00:00:00"
@@ -46,16 +45,16 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 def write_replacing(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the Parquet table at ``path`` with ``df``.
 
-    ``df`` may read ``path`` itself. It is written once, to a sibling folder
-    that takes the table's place only when the write has succeeded.
+    ``df`` may read ``path`` itself. It is written once, over the version
+    before the last, and changes places with the table when the write has
+    succeeded. So there are never more than two versions.
     """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.__staging_{uuid.uuid4().hex[:12]}"
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    put_in_place(spark, staging, path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    places = f"{path}.__previous", path, f"{path}.__moving"
+    settle(spark, *places)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(places[0])
+    swap(spark, *places)
+    spark.catalog.refreshByPath(path)
     return path
 
 

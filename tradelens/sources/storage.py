@@ -37,29 +37,35 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it is missing."""
     fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
 
 
-def put_in_place(spark: SparkSession, new: str, path: str) -> str | None:
-    """Rename the finished folder ``new`` to ``path``; what was there moves aside.
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, to = _fs_and_path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_fs_and_path(spark, source)[1], to):
+        raise OSError(f"{source} could not be renamed to {target}")
 
-    Returns where the previous folder now is, or None. Nothing is deleted, and
-    a failed second step puts the previous folder back.
+
+def swap(spark: SparkSession, new: str, path: str, aside: str) -> None:
+    """Exchange the folders ``new`` and ``path`` by renaming; either may be missing.
+
+    ``aside`` is a free name used on the way. If the exchange stops half-way,
+    ``settle`` finishes or undoes it.
     """
-    fs, source = _fs_and_path(spark, new)
-    _, target = _fs_and_path(spark, path)
-    previous = None
-    if fs.exists(target):
-        previous = f"{path.rstrip('/')}.__previous_{uuid.uuid4().hex[:12]}"
-        if not fs.rename(target, _fs_and_path(spark, previous)[1]):
-            raise OSError(f"{path} could not be moved aside; it is unchanged")
-    if not fs.rename(source, target):
-        if previous:
-            fs.rename(_fs_and_path(spark, previous)[1], target)
-        raise OSError(f"{new} could not be renamed to {path}; the table is unchanged")
-    spark.catalog.refreshByPath(path)
-    return previous
+    had = exists(spark, path)
+    if had:
+        _move(spark, path, aside)
+    if exists(spark, new):
+        _move(spark, new, path)
+    if had:
+        _move(spark, aside, new)
+
+
+def settle(spark: SparkSession, new: str, path: str, aside: str) -> None:
+    """Make ``path`` whole again after an exchange that stopped half-way."""
+    if exists(spark, aside):
+        _move(spark, aside, new if exists(spark, path) else path)

@@ -10,15 +10,13 @@ checkpoint records which files were processed, so a restart resumes.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelens.sources.loads import dedupe_batch, merge_upsert
-from tradelens.sources.storage import exists, remove_own
+from tradelens.sources.parts import DEFAULT_BUCKETS, merge_into_buckets, read_buckets
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -29,48 +27,15 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str =
     return reader.load(folder)
 
 
-BUCKET = "__bucket"
-# Key-hash buckets of a stream target; a micro-batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
-
-
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
 def merge_batch_into(target_path: str, keys: Sequence[str], version: str | None,
                      buckets: int = DEFAULT_BUCKETS):
     """A ``foreachBatch`` function that upserts each micro-batch into ``target_path``.
 
-    The target is stored partitioned by a hash bucket of the key. Each
-    micro-batch reads only the buckets its keys fall in (partition pruning),
-    merges them with the batch in a staging folder and overwrites just those
-    buckets (dynamic partition overwrite); other buckets are not touched.
+    The target is stored in hash buckets of the key; a micro-batch reads and
+    replaces only the buckets its keys fall in. A stop half-way through loses
+    nothing, because the restarted stream merges the same micro-batch again.
     """
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = with_bucket(dedupe_batch(batch, keys, version), keys, buckets)
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if exists(spark, target_path):
-            current = spark.read.parquet(target_path).where(F.col(BUCKET).isin(touched))
-            merged = merge_upsert(current, incoming, keys, version)
-        else:
-            merged = incoming
-        staging = f"{target_path.rstrip('/')}.__staging_{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy(BUCKET).parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target_path))
-        remove_own(spark, staging)
-
-    return apply
-
-
-def read_target(spark: SparkSession, target_path: str) -> DataFrame:
-    """The current target, without its bucket column."""
-    return spark.read.parquet(target_path).drop(BUCKET)
+    return lambda batch, epoch_id: merge_into_buckets(batch, target_path, keys, version, buckets)
 
 
 def run_until_drained(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
@@ -89,7 +54,7 @@ def stream_upsert(spark: SparkSession, source_dir: str, schema: StructType, targ
     """Upsert every file now in ``source_dir`` into ``target_path``; returns the target."""
     stream = file_stream(spark, source_dir, schema, fmt, max_files_per_trigger)
     run_until_drained(stream, merge_batch_into(target_path, keys, version), checkpoint)
-    return read_target(spark, target_path)
+    return read_buckets(spark, target_path)
 
 
 def daily_sales_stream(spark: SparkSession, source_dir: str, schema: StructType, target_path: str,
@@ -111,7 +76,7 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, schema: StructType,
         F.sum("customer_count").cast("bigint").alias("daily_customers"))
     run_until_drained(daily, merge_batch_into(target_path, ["order_date_day", "branch_id"], None),
                       checkpoint, output_mode="update")
-    return read_target(spark, target_path)
+    return read_buckets(spark, target_path)
 
 
 def with_branch_names(daily: DataFrame, branches: DataFrame) -> DataFrame:

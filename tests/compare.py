@@ -10,7 +10,7 @@ import duckdb
 
 SOURCE_TABLES = ("branches", "products", "ingredients", "pos_orders", "order_items", "inventory",
                  "distributors", "materials", "sales_orders", "sales_items", "inventory_movements",
-                 "ecommerce_orders", "gl_postings", "customer", "nation", "region", "orders")
+                 "ecommerce_orders", "gl_postings", "customers", "customer", "nation", "region", "orders")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

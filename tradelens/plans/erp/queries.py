@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.plans.erp import models as m
+from tradelens.plans.erp import models as m, outlets
 from tradelens.plans.erp import reports as r
 from tradelens.plans.erp.reconciliation import reconcile_sales
 from tradelens.sources.tables import Sources
@@ -228,3 +228,8 @@ def outlet_coverage(spark: SparkSession, base: str) -> DataFrame:
 def launch_impact(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
     s = _src(spark, base)
     return m.launch_impact(s.sales_items, s.sales_orders, s.materials, days)
+
+
+def outlet_penetration_monthly(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return outlets.outlet_penetration_monthly(s.customers, s.sales_orders)

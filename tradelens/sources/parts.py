@@ -10,12 +10,11 @@ replaced, and the next write goes over it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.sources.loads import dedupe_batch
 from tradelens.sources.storage import exists, folders, settle, swap
 
 BUCKET = "__bucket"
@@ -52,37 +51,49 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.format_string("%05d-of-%05d", F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.lit(buckets))
 
 
-def merge_into_buckets(batch: DataFrame, path: str, keys: Sequence[str], version: str | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> list[str]:
-    """Upsert ``batch`` into the table at ``path``, rewriting only buckets that hold a key of it.
+def update_buckets(incoming: DataFrame, path: str, keys: Sequence[str],
+                   combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> list[str]:
+    """Rewrite the buckets that hold a key of ``incoming``; returns their folder names.
 
-    With ``version`` the row with the greatest version wins, so merging a batch
-    again or several in any order gives the same rows; without, an incoming row
-    replaces the stored one of its key. Nothing is deleted. Returns the rewritten
-    parts; an empty batch rewrites nothing. An existing table keeps its number
-    of buckets. One bucket should fit the memory of a task.
+    ``combine`` takes the stored rows of these buckets (None for a new table)
+    and the incoming ones, both dealt out by the bucket column, and gives all
+    rows that the buckets shall hold. If its windows include that column, Spark
+    shuffles once. No incoming rows rewrite nothing. An existing table keeps
+    its number of buckets. One bucket should fit the memory of a task.
     """
-    spark, path = batch.sparkSession, path.rstrip("/")
+    spark, path = incoming.sparkSession, path.rstrip("/")
     stored = parts(spark, path, BUCKET)
     if stored:
         buckets = int(stored[0].rsplit("-", 1)[1])
-    incoming = dedupe_batch(batch, keys, version).withColumn(BUCKET, bucket_of(keys, buckets))
+    incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         if not stored and not exists(spark, path):
-            incoming.write.parquet(path)
+            combine(None, incoming).write.parquet(path)
         return []
-    rows = incoming.withColumn("__incoming", F.lit(1))
-    if stored:
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        rows = rows.unionByName(current.withColumn("__incoming", F.lit(0)))
-    newest = F.col("__incoming" if version is None else version).desc()
-    # Dealt out by bucket once: the window and the write both keep this partitioning.
-    order = Window.partitionBy(BUCKET, *keys).orderBy(newest)
-    merged = rows.repartition(BUCKET).withColumn("__rank", F.row_number().over(order)).where("__rank = 1").drop("__rank", "__incoming")
-    touched = [f"{BUCKET}={value}" for value in touched]
-    replace_parts(merged, path, BUCKET, touched)
-    return sorted(touched)
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)) if stored else None
+    touched = sorted(f"{BUCKET}={value}" for value in touched)
+    replace_parts(combine(current, incoming), path, BUCKET, touched)
+    return touched
+
+
+def merge_into_buckets(batch: DataFrame, path: str, keys: Sequence[str], version: str | None = None,
+                       buckets: int = DEFAULT_BUCKETS) -> list[str]:
+    """Upsert ``batch`` into the table at ``path``, rewriting only buckets that hold a key of it.
+
+    With ``version`` the row with the greatest version wins, so merging a batch
+    again or several in any order gives the same rows; without, an incoming row
+    replaces the stored one of its key. Nothing is deleted.
+    """
+    def newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        rows = incoming.withColumn("__incoming", F.lit(1))
+        if current is not None:
+            rows = rows.unionByName(current.withColumn("__incoming", F.lit(0)))
+        order = Window.partitionBy(BUCKET, *keys).orderBy(F.col("__incoming" if version is None else version).desc())
+        return (rows.repartition(BUCKET).withColumn("__rank", F.row_number().over(order))
+                .where("__rank = 1").drop("__rank", "__incoming"))
+
+    return update_buckets(batch, path, keys, newest, buckets)
 
 
 def read_buckets(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,8 @@ ERP_TABLES = ("distributors", "materials", "sales_orders", "sales_items",
 LEDGER_TABLES = ("gl_postings",)
 # Shared star-schema tables used as stand-in outlets and sales.
 SHARED_TABLES = ("customer", "nation", "region", "orders")
+# Outlets of the distributor.
+OUTLET_TABLES = ("customers",)
 
 
 def table_path(base: str, name: str) -> str:
@@ -37,7 +39,7 @@ class Sources:
         return read_table(self.spark, self.base, name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RETAIL_TABLES or name in ERP_TABLES + LEDGER_TABLES or name in SHARED_TABLES:
+        if name in RETAIL_TABLES or name in ERP_TABLES + LEDGER_TABLES + OUTLET_TABLES or name in SHARED_TABLES:
             return self.table(name)
         raise AttributeError(name)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.plans.erp import models as m, outlets
+from tradelens.plans.erp import forecast, models as m, outlets
 from tradelens.plans.erp import reports as r
 from tradelens.plans.erp.reconciliation import reconcile_sales
 from tradelens.sources.tables import Sources
@@ -233,3 +233,8 @@ def launch_impact(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
 def outlet_penetration_monthly(spark: SparkSession, base: str) -> DataFrame:
     s = _src(spark, base)
     return outlets.outlet_penetration_monthly(s.customers, s.sales_orders)
+
+
+def brand_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return forecast.forecast_demand(forecast.daily_quantities(s.sales_items, s.sales_orders, s.materials))

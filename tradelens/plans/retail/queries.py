@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.plans.retail import models as m
+from tradelens.plans.retail import models as m, stock
 from tradelens.plans.retail import reports as r
 from tradelens.sources.tables import Sources
 
@@ -162,3 +162,8 @@ def product_category_ranking(spark: SparkSession, base: str) -> DataFrame:
 def supplier_summary(spark: SparkSession, base: str) -> DataFrame:
     s = _src(spark, base)
     return m.supplier_summary(s.ingredients, s.inventory)
+
+
+def stock_count_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    s = _src(spark, base)
+    return stock.stock_count_reconciliation(s.inventory, s.pos_orders, s.order_items, m.recipe_frame(spark))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.conftest import data_dirs
 from tradelens.plans.erp import refresh
 from tradelens.plans.erp.models import channel_profitability
 from tradelens.sources.tables import read_table
@@ -19,8 +21,9 @@ def files(path):
             for part in os.listdir(path) if part.startswith(refresh.MONTH)}
 
 
-def test_refresh_equals_rebuild_and_writes_changed_months_only(spark, small_dir, tmp_path):
-    whole = {t: read_table(spark, small_dir, t) for t in NAMES}
+@pytest.mark.parametrize("folder", data_dirs(), ids=os.path.basename)
+def test_refresh_equals_rebuild_and_writes_changed_months_only(spark, folder, tmp_path):
+    whole = {t: read_table(spark, folder, t) for t in NAMES}
     until = lambda instant: {t: df.where(F.col("loaded_at") < F.lit(instant).cast("timestamp_ntz")) if "loaded_at" in df.columns else df for t, df in whole.items()}
     path = str(tmp_path / "t")
     refresh.build_profitability(until("2025-02-01 00:00:00"), path)

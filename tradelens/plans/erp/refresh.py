@@ -14,17 +14,23 @@ from tradelens.sources.parts import parts, replace_parts
 MONTH = "sales_month"
 
 
+def with_keys_of(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """All ``rows``, hence all landings, whose ``key`` occurs in ``chosen``."""
+    return rows.join(chosen.select(key).distinct(), key, "left_semi")
+
+
 def touched_months(sales_orders: DataFrame, sales_items: DataFrame, ecommerce_orders: DataFrame, since: str) -> list:
     """Months that rows landed at or after ``since`` may change.
 
     Those are the months of every landing of their orders, so that an order
-    whose date moved leaves its old month too.
+    whose date moved, or a line that lost its order, leaves its old month too.
     """
     new = lambda rows: rows.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
     month = month_start("order_date").alias(MONTH)
-    changed = new(sales_orders).select("order_id").union(new(sales_items).select("order_id")).distinct()
-    months = [sales_orders.join(changed, "order_id", "left_semi").select(month),
-              ecommerce_orders.join(new(ecommerce_orders).select("ecom_order_id").distinct(), "ecom_order_id", "left_semi").select(month)]
+    lines = with_keys_of(sales_items.select("item_id", "order_id"), new(sales_items), "item_id")
+    changed = new(sales_orders).select("order_id").union(lines.select("order_id"))
+    months = [with_keys_of(sales_orders, changed, "order_id").select(month),
+              with_keys_of(ecommerce_orders, new(ecommerce_orders), "ecom_order_id").select(month)]
     return sorted(r[0] for r in reduce(DataFrame.union, months).distinct().collect())
 
 
@@ -45,10 +51,9 @@ def refresh_profitability(sources: dict[str, DataFrame], path: str, since: str)
     if not months:
         return []
     dated = month_start("order_date").isin(months)
-    ids = orders.where(dated).select("order_id").distinct()
-    market_ids = market.where(dated).select("ecom_order_id").distinct()
-    rows = channel_profitability(items.join(ids, "order_id", "left_semi"), orders.join(ids, "order_id", "left_semi"),
-                                 sources["materials"], market.join(market_ids, "ecom_order_id", "left_semi"))
+    dated_orders = with_keys_of(orders, orders.where(dated), "order_id")
+    lines = with_keys_of(items, with_keys_of(items, dated_orders, "order_id"), "item_id")
+    rows = channel_profitability(lines, dated_orders, sources["materials"], with_keys_of(market, market.where(dated), "ecom_order_id"))
     replace_parts(rows.where(F.col(MONTH).isin(months)).repartition(MONTH), path, MONTH, [f"{MONTH}={m}" for m in months])
     return months
 

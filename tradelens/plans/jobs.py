@@ -2,13 +2,15 @@
 
 A warehouse is a folder with one Parquet dataset per table:
 ``raw/<table>``, ``marts/<table>`` and ``analytics/<table>``; the erp jobs also
-keep a ``landing/<table>/load_id=<id>`` history. Every job returns one row per
-written table with its row count, read back from storage.
+keep a ``landing/<table>/load_id=<id>`` history. Large raw tables are stored in
+buckets, so a refresh rewrites only those with new rows. Every table is also
+registered by name, as ``<namespace>_<layer>.<table>``. Every job returns one row
+per written table with its row count, read back from storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from tradelens.plans.erp import models as erp
 from tradelens.plans.retail import models as retail
 from tradelens.sources import landing, loads
+from tradelens.sources.catalog import register_folder
+from tradelens.sources.parts import BUCKET, merge_into_buckets
 from tradelens.sources.schemas import CURRENT_ROWS, SCHEMAS
 from tradelens.sources.storage import _fs_and_path
 from tradelens.sources.tables import ERP_TABLES, RETAIL_TABLES
@@ -38,42 +42,57 @@ def table_counts(spark: SparkSession, written: list[tuple[str, str]]) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
+def raw_tables(spark: SparkSession, warehouse: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    return {t: spark.read.parquet(_path(warehouse, "raw", t)).drop(BUCKET) for t in names}
+
+
+def store_models(models: Mapping[tuple[str, str], DataFrame], warehouse: str, namespace: str | None) -> list[tuple[str, str]]:
+    """Write each model, named by layer and table, and register it; returns names and paths."""
+    written = []
+    for (layer, name), df in models.items():
+        path = loads.write_replacing(df, _path(warehouse, layer, name))
+        if namespace:
+            register_folder(df.sparkSession, path, f"{namespace}_{layer}", name)
+        written.append((name, path))
+    return written
+
+
 # --------------------------------------------------------------------------- retail
 
 def retail_load(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str,
-                incremental: bool = False) -> list[tuple[str, str]]:
+                incremental: bool = False, namespace: str | None = "retail") -> list[tuple[str, str]]:
     """Replace dimensions; merge orders, lines and stock by key.
 
     ``incremental`` extracts only orders and stock strictly newer than the
     greatest cursor already loaded (2010-01-01 when nothing is).
     """
-    written = []
-    for t in RETAIL_DIMENSIONS:
-        p = _path(warehouse, "raw", t)
-        loads.load_replace(sources[t], p)
-        written.append((t, p))
+    written = store_models({("raw", t): sources[t] for t in RETAIL_DIMENSIONS}, warehouse, namespace)
     orders, stock = sources["pos_orders"], sources["inventory"]
     if incremental:
         orders = loads.extract_after_cursor(
             orders, "order_date", loads.loaded_mark(spark, _path(warehouse, "raw", "pos_orders"), "order_date"))
         stock = loads.extract_after_cursor(
             stock, "last_updated", loads.loaded_mark(spark, _path(warehouse, "raw", "inventory"), "last_updated"))
-    for t, batch, keys, version in (("pos_orders", orders, ["order_id"], None),
-                                    ("order_items", sources["order_items"], ["item_id"], None),
-                                    ("inventory", stock, ["inventory_id"], "last_updated")):
-        p = _path(warehouse, "raw", t)
-        loads.load_merge(spark, batch, p, keys, version)
-        written.append((t, p))
+    for t, batch in (("pos_orders", orders), ("order_items", sources["order_items"]), ("inventory", stock)):
+        written.append((t, merge_raw(batch, warehouse, t, namespace)))
     return written
 
 
-def retail_build(spark: SparkSession, warehouse: str,
-                 as_of: str = retail.DEFAULT_AS_OF) -> list[tuple[str, str]]:
-    """Rebuild the three marts and four analytics tables from the raw layer."""
-    raw = {t: spark.read.parquet(_path(warehouse, "raw", t)) for t in RETAIL_TABLES}
+def merge_raw(batch: DataFrame, warehouse: str, table: str, namespace: str | None) -> str:
+    """Merge new rows into a raw table, register it and return its path."""
+    path = _path(warehouse, "raw", table)
+    merge_into_buckets(batch, path, *CURRENT_ROWS[table])
+    if namespace:
+        register_folder(batch.sparkSession, path, f"{namespace}_raw", table)
+    return path
+
+
+def retail_models(spark: SparkSession, raw: Mapping[str, DataFrame],
+                  as_of: str = retail.DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
+    """The three marts and four analytics tables, by layer and name."""
     daily = retail.int_daily_sales(raw["pos_orders"], raw["branches"])
     perf = retail.int_product_performance(raw["order_items"], raw["products"])
-    models = {
+    return {
         ("marts", "mart_revenue_summary"): retail.mart_revenue_summary(daily),
         ("marts", "mart_menu_analytics"): retail.mart_menu_analytics(perf),
         ("marts", "mart_inventory_forecast"): retail.mart_inventory_forecast(
@@ -84,19 +103,15 @@ def retail_build(spark: SparkSession, warehouse: str,
         ("analytics", "peak_hours"): retail.peak_hours(raw["pos_orders"], raw["branches"]),
         ("analytics", "branch_comparison"): retail.branch_comparison(raw["pos_orders"], raw["branches"]),
     }
-    written = []
-    for (layer, name), df in models.items():
-        p = _path(warehouse, layer, name)
-        loads.write_replacing(df, p)
-        written.append((name, p))
-    return written
 
 
 def retail_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str,
-                   incremental: bool = False, as_of: str = retail.DEFAULT_AS_OF) -> DataFrame:
-    loaded = retail_load(spark, sources, warehouse, incremental)
-    built = retail_build(spark, warehouse, as_of)
-    return table_counts(spark, loaded + built)
+                   incremental: bool = False, as_of: str = retail.DEFAULT_AS_OF,
+                   namespace: str | None = "retail") -> DataFrame:
+    """Load the sources, then rebuild the marts and analytics tables from the raw layer."""
+    loaded = retail_load(spark, sources, warehouse, incremental, namespace)
+    models = retail_models(spark, raw_tables(spark, warehouse, RETAIL_TABLES), as_of)
+    return table_counts(spark, loaded + store_models(models, warehouse, namespace))
 
 
 # --------------------------------------------------------------------------- erp
@@ -116,15 +131,6 @@ def next_load_id(spark: SparkSession, landing_dir: str) -> str:
     return f"{(max(ids) + 1) if ids else 1:06d}"
 
 
-def publish_table(spark: SparkSession, df: DataFrame, path: str, namespace: str | None, name: str) -> None:
-    """Write ``df`` to ``path`` and register it as ``namespace.name`` in the catalog."""
-    loads.write_replacing(df, path)
-    if namespace:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
-
-
 def erp_land(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str,
              tables=ERP_TABLES) -> dict[str, str]:
     """Land each source as a new gzip JSON-lines load; returns the load ids."""
@@ -136,36 +142,27 @@ def erp_land(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: s
     return ids
 
 
-def erp_publish(spark: SparkSession, warehouse: str, tables=ERP_TABLES,
-                namespace: str | None = "erp_raw") -> list[tuple[str, str]]:
-    """Publish current rows of each landed table.
+def erp_publish(spark: SparkSession, warehouse: str, load_ids: Mapping[str, str],
+                namespace: str | None = "erp") -> None:
+    """Bring the raw tables up to date with one landed load each.
 
-    Versioned tables keep the newest row per key over every load, so landing
-    an extract twice adds nothing; movements keep one row per id; dimensions
-    are taken from their latest load as given.
+    Dimensions are replaced. Of versioned tables the newest row per key stays,
+    so landing an extract twice adds nothing, and earlier loads are not read again.
     """
-    written = []
-    for t in tables:
-        folder = _path(warehouse, "landing", t)
-        keys, version = CURRENT_ROWS[t]
+    for t, load_id in load_ids.items():
+        history = landing.read_landing_history(spark, _path(warehouse, "landing", t), SCHEMAS[t])
+        rows = history.where(F.col("load_id") == F.lit(load_id)).drop("load_id")
         if t in ERP_DIMENSIONS:
-            hist = landing.read_landing_history(spark, folder, SCHEMAS[t])
-            latest = hist.agg(F.max("load_id")).first()[0]
-            current = hist.where(F.col("load_id") == F.lit(latest)).drop("load_id")
+            store_models({("raw", t): rows}, warehouse, namespace)
         else:
-            current = landing.current_from_landing(spark, folder, SCHEMAS[t], keys, version)
-        p = _path(warehouse, "raw", t)
-        publish_table(spark, current, p, namespace, t)
-        written.append((t, p))
-    return written
+            merge_raw(rows, warehouse, t, namespace)
 
 
-def erp_build(spark: SparkSession, warehouse: str, as_of: str = erp.DEFAULT_AS_OF) -> list[tuple[str, str]]:
-    """Rebuild the five marts (Parquet folders) and three analytics tables."""
-    raw = {t: spark.read.parquet(_path(warehouse, "raw", t)) for t in ERP_TABLES}
+def erp_models(raw: Mapping[str, DataFrame], as_of: str = erp.DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
+    """The five marts and three analytics tables, by layer and name."""
     channel = erp.int_channel_sales_exact(raw["sales_orders"], raw["ecommerce_orders"])
     margin = erp.product_margin_exact(raw["sales_items"], raw["materials"])
-    models = {
+    return {
         ("marts", "mart_executive_summary"): erp.mart_executive_summary(channel),
         ("marts", "mart_brand_performance"): erp.mart_brand_performance(margin),
         ("marts", "mart_channel_comparison"): erp.mart_channel_comparison(
@@ -178,27 +175,20 @@ def erp_build(spark: SparkSession, warehouse: str, as_of: str = erp.DEFAULT_AS_O
         ("analytics", "brand_margin_analysis"): erp.brand_margin_analysis(raw["sales_items"], raw["materials"]),
         ("analytics", "distributor_scorecard"): erp.distributor_scorecard(raw["sales_orders"], raw["distributors"]),
     }
-    written = []
-    for (layer, name), df in models.items():
-        p = _path(warehouse, layer, name)
-        loads.write_replacing(df, p)
-        written.append((name, p))
-    return written
 
 
 def erp_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str,
                 tables=ERP_TABLES, as_of: str = erp.DEFAULT_AS_OF,
-                namespace: str | None = "erp_raw") -> DataFrame:
+                namespace: str | None = "erp") -> DataFrame:
     """Land ``tables`` as a new load, republish them, rebuild every model.
 
     The full refresh lands all six sources; the half-hourly refresh lands only
     sales orders, lines and marketplace orders and leaves the rest published.
     """
-    erp_land(spark, sources, warehouse, tables)
-    erp_publish(spark, warehouse, tables, namespace)
+    erp_publish(spark, warehouse, erp_land(spark, sources, warehouse, tables), namespace)
     raw = [(t, _path(warehouse, "raw", t)) for t in ERP_TABLES]
-    built = erp_build(spark, warehouse, as_of)
-    return table_counts(spark, raw + built)
+    models = erp_models(raw_tables(spark, warehouse, ERP_TABLES), as_of)
+    return table_counts(spark, raw + store_models(models, warehouse, namespace))
 
 
 # --------------------------------------------------------------------------- queries over a source folder

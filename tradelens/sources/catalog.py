@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.sources.files import extract_table
+from tradelens.sources.parts import BUCKET
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -13,12 +14,15 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Store a model as a catalog table, replacing the previous result."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+def register_folder(spark: SparkSession, path: str, namespace: str, name: str) -> None:
+    """Make the Parquet table at ``path`` available as ``namespace.name``.
+
+    A view reads the files that are there when it is queried, so a later load
+    needs no refresh. Columns that only divide the files are left out.
+    """
+    columns = ", ".join(f"`{c}`" for c in spark.read.parquet(path).columns if c != BUCKET)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {columns} FROM parquet.`{path}`")
 
 
 def query_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:

@@ -68,4 +68,5 @@ CURRENT_ROWS = {
     "distributors": (["distributor_id"], None), "materials": (["material_id"], None),
     "sales_orders": (["order_id"], "loaded_at"), "sales_items": (["item_id"], "loaded_at"),
     "inventory_movements": (["movement_id"], None), "ecommerce_orders": (["ecom_order_id"], "loaded_at"),
+    "customers": (["customer_id"], None), "gl_postings": (["posting_id"], "loaded_at"),
 }

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.sources.parts import BUCKET, DEFAULT_BUCKETS, read_buckets, update_buckets
+from tradelens.sources.parts import BUCKET, read_buckets, update_buckets
 
 TIMES = ("version", "valid_from", "valid_to")
 
@@ -29,7 +29,7 @@ def order_states(landings: DataFrame, within: tuple[str, ...] = ()) -> DataFrame
                         F.lead("loaded_at").over(order).alias("valid_to"), *within)
 
 
-def extend_history(landings: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def extend_history(landings: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
     """Add ``landings`` to the history stored at ``path``, or begin one; returns the whole history.
 
     The landings must not be older than those already in the history, but may

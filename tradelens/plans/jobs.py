@@ -52,7 +52,7 @@ def store_models(models: Mapping[tuple[str, str], DataFrame], warehouse: str, na
     for (layer, name), df in models.items():
         path = loads.write_replacing(df, _path(warehouse, layer, name))
         if namespace:
-            register_folder(df.sparkSession, path, f"{namespace}_{layer}", name)
+            register_folder(df.sparkSession, path, df.columns, f"{namespace}_{layer}", name)
         written.append((name, path))
     return written
 
@@ -83,7 +83,7 @@ def merge_raw(batch: DataFrame, warehouse: str, table: str, namespace: str | Non
     path = _path(warehouse, "raw", table)
     merge_into_buckets(batch, path, *CURRENT_ROWS[table])
     if namespace:
-        register_folder(batch.sparkSession, path, f"{namespace}_raw", table)
+        register_folder(batch.sparkSession, path, batch.columns, f"{namespace}_raw", table)
     return path
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.sources.files import extract_table
-from tradelens.sources.parts import BUCKET
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -14,13 +15,13 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def register_folder(spark: SparkSession, path: str, namespace: str, name: str) -> None:
-    """Make the Parquet table at ``path`` available as ``namespace.name``.
+def register_folder(spark: SparkSession, path: str, columns: Sequence[str], namespace: str, name: str) -> None:
+    """Make ``columns`` of the Parquet table at ``path`` available as ``namespace.name``.
 
     A view reads the files that are there when it is queried, so a later load
-    needs no refresh. Columns that only divide the files are left out.
+    needs no refresh.
     """
-    columns = ", ".join(f"`{c}`" for c in spark.read.parquet(path).columns if c != BUCKET)
+    columns = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {columns} FROM parquet.`{path}`")
 

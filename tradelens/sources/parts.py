@@ -10,6 +10,7 @@ replaced, and the next write goes over it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from tradelens.sources.storage import exists, folders, settle, swap
 
 BUCKET = "__bucket"
-DEFAULT_BUCKETS = 64
+#: Rows of a bucket when a table is begun without a number of buckets.
+BUCKET_ROWS = 1 << 21
 
 
 def _places(path: str, part: str) -> tuple[str, str, str]:
@@ -52,19 +54,24 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def update_buckets(incoming: DataFrame, path: str, keys: Sequence[str],
-                   combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> list[str]:
+                   combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int | None = None) -> list[str]:
     """Rewrite the buckets that hold a key of ``incoming``; returns their folder names.
 
     ``combine`` takes the stored rows of these buckets (None for a new table)
     and the incoming ones, both dealt out by the bucket column, and gives all
     rows that the buckets shall hold. If its windows include that column, Spark
-    shuffles once. No incoming rows rewrite nothing. An existing table keeps
-    its number of buckets. One bucket should fit the memory of a task.
+    shuffles once. No incoming rows rewrite nothing.
+
+    A table keeps the number of buckets it was begun with, by default one for
+    ``BUCKET_ROWS`` of its first rows. Name a number for a table that begins
+    small and grows: a bucket is merged by one task.
     """
     spark, path = incoming.sparkSession, path.rstrip("/")
     stored = parts(spark, path, BUCKET)
     if stored:
         buckets = int(stored[0].rsplit("-", 1)[1])
+    elif buckets is None:
+        buckets = max(1, math.ceil(incoming.count() / BUCKET_ROWS))
     incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
@@ -78,7 +85,7 @@ def update_buckets(incoming: DataFrame, path: str, keys: Sequence[str],
 
 
 def merge_into_buckets(batch: DataFrame, path: str, keys: Sequence[str], version: str | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> list[str]:
+                       buckets: int | None = None) -> list[str]:
     """Upsert ``batch`` into the table at ``path``, rewriting only buckets that hold a key of it.
 
     With ``version`` the row with the greatest version wins, so merging a batch

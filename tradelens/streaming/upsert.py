@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelens.sources.parts import DEFAULT_BUCKETS, merge_into_buckets, read_buckets
+from tradelens.sources.parts import merge_into_buckets, read_buckets
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -27,8 +27,12 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str =
     return reader.load(folder)
 
 
+#: Buckets of a stream's target, whose first micro-batch says nothing about its later size.
+TARGET_BUCKETS = 64
+
+
 def merge_batch_into(target_path: str, keys: Sequence[str], version: str | None,
-                     buckets: int = DEFAULT_BUCKETS):
+                     buckets: int = TARGET_BUCKETS):
     """A ``foreachBatch`` function that upserts each micro-batch into ``target_path``.
 
     The target is stored in hash buckets of the key; a micro-batch reads and

@@ -18,8 +18,10 @@ from tradelens.llm.common import WORD_GAP, documents, stored
 LEAST_WORDS = 50
 MOST_REPEATED = 50
 RUN = 3
+FEW_RUNS = 32
 SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\x0b\x0c\r"
+#: A power of two.
 BUCKETS = 1 << 14
 #: Least mean log ratio of a text's n-grams: they may be a fifth rarer in trusted texts than in all.
 LEAST_SCORE = -0.25
@@ -32,47 +34,70 @@ def once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def split_words(text: Column) -> Column:
-    return F.filter(F.split(text, WORD_GAP, -1), lambda w: w != "")
+def without(text: Column, characters: str) -> Column:
+    """``text`` without these characters; for few of them, faster than a look-up of every character."""
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
+def word_hashes(text: Column) -> Column:
+    return F.transform(F.filter(F.split(text, WORD_GAP, -1), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
 def repeated_words(words: Column) -> Column:
-    """How many words lie in runs of ``RUN`` words that occur more than once.
+    """How many of the ``word_hashes`` lie in runs of ``RUN`` that occur more than once.
 
-    Only texts with such runs sort them; equal ones are then neighbours. The
-    work grows with n log n even if a long text repeats one run throughout.
+    Sorting brings equal runs together, so the work grows with n log n even if
+    a long text repeats one run throughout.
     """
     run = lambda h: F.transform(h, lambda word, i: F.xxhash64(word, *(F.get(h, i + k) for k in range(1, RUN))))
-    runs = once(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) >= RUN, F.slice(run(h), 1, F.size(h) - RUN + 1)))
+    runs = once(words, lambda h: F.when(F.size(h) >= RUN, F.slice(run(h), 1, F.size(h) - RUN + 1)))
 
-    def covered(runs):
-        placed = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("place"))))
-        again = once(placed, lambda s: F.filter(
+    def covered(runs, repeated):
+        placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("place")))
+        # A look-up in a few repeated runs is cheaper than sorting all; both leave the same places.
+        placed = F.when(F.size(repeated) <= FEW_RUNS, F.filter(placed, lambda x: F.array_contains(repeated, x["run"]))).otherwise(placed)
+        again = once(F.sort_array(placed), lambda s: F.filter(
             s, lambda x, k: x["run"].eqNullSafe(F.get(s, k - 1)["run"]) | x["run"].eqNullSafe(F.get(s, k + 1)["run"])))
         step = lambda p: F.transform(p, lambda x, k: F.least(F.lit(RUN), F.coalesce(F.get(p, k + 1) - x, F.lit(RUN))))
         return F.aggregate(once(F.sort_array(F.transform(again, lambda x: x["place"])), step), F.lit(0), lambda a, b: a + b)
 
-    return F.coalesce(once(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r))), F.lit(0)).cast("long")
+    repeated = lambda r: F.array_distinct(once(F.sort_array(r), lambda s: F.filter(s, lambda x, k: x.eqNullSafe(F.get(s, k - 1)))))
+    count = lambda r: once(repeated(r), lambda d: F.when(F.size(d) > 0, covered(r, d)))
+    return F.coalesce(once(runs, count), F.lit(0)).cast("long")
 
 
-def rule_columns(text: Column) -> dict[str, Column]:
-    """The counts behind the rules, from a text that is not null."""
+def rule_columns(text: Column, words: Column) -> dict[str, Column]:
+    """The counts behind the rules, from a text that is not null and its ``word_hashes``."""
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(SPACE)) != "")
-    words = split_words(text)
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.translate(text, SPACE, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.length(without(text, SPACE)).cast("long"),
+        "n_symbols": (F.length(text) - F.length(without(text, SYMBOLS))).cast("long"),
         "n_dup_lines": once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(words)}
 
 
+def token_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
+
+
+def bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(BUCKETS - 1))
+
+
 def gram_buckets(text: Column) -> Column:
-    """The bucket of each token and of each pair of neighbours."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0))
-    bucket = lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int")
+    """The bucket of each token and of each pair of neighbours, the last one with the end."""
     pairs = lambda h: F.transform(h, lambda x, k: bucket(F.xxhash64(x, F.get(h, k + 1))))
-    return once(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.concat(F.transform(h, bucket), pairs(h)))
+    return once(token_hashes(text), lambda h: F.concat(F.transform(h, bucket), pairs(h)))
+
+
+def mean_ratio(text: Column, ratios: Column) -> Column:
+    """The mean of ``ratios`` over the ``gram_buckets`` of a text; 0 without any."""
+    both = lambda h: F.transform(h, lambda x, k: F.get(ratios, bucket(x)) + F.get(ratios, bucket(F.xxhash64(x, F.get(h, k + 1)))))
+    total = lambda h: F.aggregate(both(h), F.lit(0.0), lambda a, b: a + b)
+    return once(token_hashes(text), lambda h: total(h) / F.greatest(2 * F.size(h), F.lit(1)))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -87,7 +112,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     # The outer form keeps Spark from hashing each text once more to leave out empty ones first.
     counts = (marked.select("trusted", F.explode_outer(gram_buckets(F.col("text"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("trusted")))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"))
     counts = every.join(counts, "bucket", "left").fillna(0)
     total = lambda c: F.sum(c).over(Window.partitionBy())
     share = (F.col("n") + 1) / (total("n") + BUCKETS)
@@ -107,11 +132,10 @@ def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE)
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ratios = stored(log_ratios(docs, trusted), "gram-ratios")
-    mean = once(gram_buckets(F.col("text")), lambda g: F.when(F.size(g) > 0, F.aggregate(
-        g, F.lit(0.0), lambda total, bucket: total + F.get("ratios", bucket)) / F.size(g)).otherwise(0.0))
+    counts = rule_columns(F.col("text"), F.col("words"))
     # One row of a fixed number of buckets is sent to every task.
-    counts = rule_columns(F.col("text"))
-    judged = docs.crossJoin(F.broadcast(ratios)).select("doc_id", *(c.alias(name) for name, c in counts.items()), mean.alias("score"))
+    judged = docs.withColumn("words", word_hashes(F.col("text"))).crossJoin(F.broadcast(ratios)).select(
+        "doc_id", *(c.alias(name) for name, c in counts.items()), once(F.col("ratios"), lambda r: mean_ratio(F.col("text"), r)).alias("score"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score)).select(
         "doc_id", *counts, "base_failed", "kept", "score")

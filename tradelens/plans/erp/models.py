@@ -61,6 +61,10 @@ def kept_ecommerce_orders(ecommerce_orders: DataFrame) -> DataFrame:
     return cur.where(F.col("status").isNotNull() & (F.col("status") != F.lit("returned")))
 
 
+#: Columns of a movement that stock figures need.
+STOCK_COLUMNS = ("movement_id", "material_id", "plant", "movement_type", "quantity", "posting_date")
+
+
 def movements_rounded(inventory_movements: DataFrame) -> DataFrame:
     """Movements once per id, quantity rounded half away from zero to a whole unit."""
     m = distinct_rows(inventory_movements)
@@ -354,7 +358,7 @@ def regional_performance(orders: DataFrame, customer: DataFrame, nation: DataFra
 
 def stock_balances(inventory_movements: DataFrame) -> DataFrame:
     """Per material and plant: signed balance and latest receipt, in one pass."""
-    m = movements_rounded(inventory_movements)
+    m = movements_rounded(inventory_movements.select(*STOCK_COLUMNS))
     receipt = F.col("movement_type") == F.lit("101")
     return m.groupBy("material_id", "plant").agg(
         F.sum(F.when(receipt, F.col("quantity")).otherwise(-F.col("quantity"))).cast("bigint")
@@ -430,11 +434,18 @@ def channel_brand_mix(sales_items: DataFrame, sales_orders: DataFrame, materials
 
 
 def distributor_monthly_scorecard(sales_items: DataFrame, sales_orders: DataFrame) -> DataFrame:
-    j = lines_of_kept_orders(sales_items, sales_orders)
-    agg = j.groupBy("distributor_id", month_start("order_date").alias("order_month")).agg(
-        F.sum("net_value").cast(MONEY).alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("material_id").alias("unique_products"))
+    """Line revenue, orders, products and average order value of each distributor and month.
+
+    One line of each order counts the order, and lines are first summed per
+    product. So both counts need no copies of the lines, as two distinct counts would.
+    """
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id")) == 1
+    j = lines_of_kept_orders(sales_items, sales_orders).withColumn("first", first.cast("int"))
+    month = ["distributor_id", "order_month"]
+    products = j.groupBy("distributor_id", month_start("order_date").alias("order_month"), "material_id").agg(
+        F.sum("net_value").cast(MONEY).alias("revenue"), F.sum("first").alias("orders"))
+    agg = products.groupBy(*month).agg(F.sum("revenue").cast(MONEY).alias("total_revenue"), F.sum("orders").alias("total_orders"),
+                                       F.count("material_id").alias("unique_products"))
     return agg.select("distributor_id", "order_month",
                       F.col("total_revenue").cast("double").alias("total_revenue"),
                       "total_orders", "unique_products",
@@ -475,7 +486,7 @@ def inventory_turnover(inventory_movements: DataFrame, materials: DataFrame, by:
                        start: str = "2024-06-11", end: str = "2025-06-10") -> DataFrame:
     if by not in ("plant", "category"):
         raise ValueError("by must be 'plant' or 'category'")
-    m = movements_rounded(inventory_movements)
+    m = movements_rounded(inventory_movements.select(*STOCK_COLUMNS))
     j = m.join(materials.select("material_id", "category", "cost_price"), "material_id", "inner")
     value = F.col("quantity") * F.col("cost_price")
     signed = F.when(F.col("movement_type") == "101", value).otherwise(-value)
@@ -494,7 +505,7 @@ def inventory_turnover(inventory_movements: DataFrame, materials: DataFrame, by:
 
 def erp_reorder_alerts(inventory_movements: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 30,
                        cover: int = 14) -> DataFrame:
-    m = movements_rounded(inventory_movements)
+    m = movements_rounded(inventory_movements.select(*STOCK_COLUMNS))
     a = F.lit(as_of).cast("date")
     m = m.where(F.col("posting_date") < a)
     recent_issue = (F.col("movement_type") == "601") & (F.col("posting_date") >= F.date_sub(a, days))

@@ -27,11 +27,11 @@ def reconcile_sales(sales_orders: DataFrame, gl_postings: DataFrame) -> DataFram
     Postings are summed per document before they meet the orders. Those
     without a document number match no order and form one unexpected row.
     """
-    orders = kept_sales_orders(sales_orders).select("order_id", F.col("net_value").alias("order_value"))
+    orders = kept_sales_orders(sales_orders).select("order_id", F.col("net_value").alias("order_value"), F.lit(True).alias("kept"))
     both = orders.join(booked_revenue(gl_postings), F.col("order_id") == F.col("document_number"), "full")
     zero = F.lit(0).cast(MONEY)
-    issue = (F.when(F.col("booked_amount").isNull(), "unbooked").when(F.col("order_value").isNull(), "unexpected")
-             .when(F.col("booked_amount") != F.col("order_value"), "different"))
+    issue = (F.when(F.col("booked_amount").isNull(), "unbooked").when(F.col("kept").isNull(), "unexpected")
+             .when(F.col("booked_amount") != F.coalesce("order_value", zero), "different"))
     return both.select(
         F.coalesce("order_id", "document_number").alias("order_id"), "order_value", "booked_amount",
         (F.coalesce("booked_amount", zero) - F.coalesce("order_value", zero)).cast(MONEY).alias("difference"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -80,10 +80,11 @@ def erp_platform_breakdown(ecommerce_orders: DataFrame) -> DataFrame:
 
 
 def erp_dead_stock(optimization: DataFrame) -> DataFrame:
-    dead = optimization.where(F.col("dead_stock_flag"))
-    totals = dead.agg(F.count(F.lit(1)).alias("dead_stock_count"),
-                      F.sum(F.col("inventory_value").cast(_CENTS)).cast("double").alias("dead_stock_value"))
-    return dead.crossJoin(F.broadcast(totals)).select(
+    every = Window.partitionBy()
+    dead = optimization.where(F.col("dead_stock_flag")).withColumns({
+        "dead_stock_count": F.count(F.lit(1)).over(every),
+        "dead_stock_value": F.sum(F.col("inventory_value").cast(_CENTS)).over(every).cast("double")})
+    return dead.select(
         "material_id", "material_name", "plant", "current_quantity", "inventory_value",
         "stock_age_days", "dead_stock_count", "dead_stock_value")
 

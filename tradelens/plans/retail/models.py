@@ -52,9 +52,10 @@ def recipe_frame(spark: SparkSession, rows=None) -> DataFrame:
 
 # --------------------------------------------------------------------------- staging
 
-def paid_orders(pos_orders: DataFrame) -> DataFrame:
-    """Orders once per order_id with a positive amount."""
-    return distinct_rows(pos_orders).where(F.col("total_amount") > 0)
+def paid_orders(pos_orders: DataFrame, *columns: str) -> DataFrame:
+    """Orders once per order_id with a positive amount; only the named ``columns`` besides, if any, are read and shuffled."""
+    rows = pos_orders.select("order_id", "total_amount", *columns) if columns else pos_orders
+    return distinct_rows(rows.where(F.col("total_amount") > 0))
 
 
 def stg_orders(pos_orders: DataFrame) -> DataFrame:
@@ -106,8 +107,8 @@ def stg_inventory(inventory: DataFrame, ingredients: DataFrame, as_of: str = DEF
 
 def int_daily_sales(pos_orders: DataFrame, branches: DataFrame) -> DataFrame:
     """Paid orders per day and branch; aggregated before the branch lookup."""
-    o = stg_orders(pos_orders)
-    daily = o.groupBy("order_date_day", "branch_id").agg(
+    o = paid_orders(pos_orders, "branch_id", "order_date", "customer_count")
+    daily = o.groupBy(F.to_date("order_date").alias("order_date_day"), "branch_id").agg(
         F.sum("total_amount").cast(MONEY).alias("daily_revenue"),
         F.count(F.lit(1)).alias("daily_orders"),
         F.sum("customer_count").cast("bigint").alias("daily_customers"),
@@ -191,10 +192,11 @@ def mart_inventory_forecast(inventory: DataFrame, ingredients: DataFrame, branch
     rows. Cover is compared in exact decimals (stock x days against
     reorder_days x usage), so the flag never depends on a rounded quotient.
     """
-    paid = paid_orders(pos_orders).select("order_id", "branch_id")
+    paid = paid_orders(pos_orders, "branch_id").select("order_id", "branch_id")
     lines = one_row_per_key(order_items, "item_id").select("order_id", "product_id", "quantity")
-    usage = (lines.join(paid, "order_id")
-                  .join(recipe, "product_id")
+    # The recipe removes most lines before they meet the orders.
+    usage = (lines.join(recipe, "product_id")
+                  .join(paid, "order_id")
                   .groupBy("branch_id", "ingredient_id")
                   .agg(F.sum(F.col("quantity") * F.col("qty_required")).alias("__usage")))
     stock = stg_inventory(inventory, ingredients, as_of)
@@ -223,13 +225,14 @@ def mart_inventory_forecast(inventory: DataFrame, ingredients: DataFrame, branch
 # These read raw orders: void and refund orders count, lookups are inner joins
 # and ratios are left unrounded.
 
-def _orders_with_branch(pos_orders: DataFrame, branches: DataFrame) -> DataFrame:
+def orders_with_branch(pos_orders: DataFrame, branches: DataFrame, *columns: str) -> DataFrame:
+    """The named ``columns`` of each order of a known branch, with its name."""
     b = branches.select("branch_id", "branch_name")
-    return distinct_rows(pos_orders).join(b, "branch_id", "inner")
+    return distinct_rows(pos_orders.select("order_id", "branch_id", *columns)).join(b, "branch_id", "inner")
 
 
 def daily_revenue(pos_orders: DataFrame, branches: DataFrame) -> DataFrame:
-    o = _orders_with_branch(pos_orders, branches)
+    o = orders_with_branch(pos_orders, branches, "order_date", "total_amount")
     return (o.groupBy(F.to_date("order_date").alias("order_date_day"), "branch_name")
              .agg(F.sum("total_amount").cast(MONEY).alias("daily_revenue"))
              .orderBy(F.col("order_date_day").desc(), F.col("branch_name").asc_nulls_last()))
@@ -246,7 +249,7 @@ def menu_popularity(order_items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def peak_hours(pos_orders: DataFrame, branches: DataFrame) -> DataFrame:
-    o = _orders_with_branch(pos_orders, branches)
+    o = orders_with_branch(pos_orders, branches, "order_date", "total_amount")
     agg = o.groupBy("branch_name", F.hour("order_date").alias("hour")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").alias("__sum"))
@@ -256,7 +259,7 @@ def peak_hours(pos_orders: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def branch_comparison(pos_orders: DataFrame, branches: DataFrame) -> DataFrame:
-    o = _orders_with_branch(pos_orders, branches)
+    o = orders_with_branch(pos_orders, branches, "total_amount", "customer_count")
     agg = o.groupBy("branch_name").agg(
         F.sum("total_amount").cast(MONEY).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"),

@@ -13,7 +13,7 @@ from tradelens.functions.calendar import month_label_iso, month_label_long
 from tradelens.functions.numeric import exact_ratio
 from tradelens.operators.relational import filter_optional
 from tradelens.operators.windows import share_of_total
-from tradelens.plans.retail.models import MONEY, STOCK_VALUE, _orders_with_branch
+from tradelens.plans.retail.models import MONEY, STOCK_VALUE, orders_with_branch
 
 
 def retail_kpis(summary: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def retail_daily_trend(daily: DataFrame, branch: str | None = None) -> DataFrame
 
 
 def retail_payment_mix(pos_orders: DataFrame, branches: DataFrame, branch: str | None = None) -> DataFrame:
-    o = _only_branch(_orders_with_branch(pos_orders, branches), branch)
+    o = _only_branch(orders_with_branch(pos_orders, branches, "payment_type", "total_amount"), branch)
     return o.groupBy("payment_type").agg(F.sum("total_amount").cast(MONEY).alias("total_amount"))
 
 

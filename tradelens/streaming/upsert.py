@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelens.sources.parts import merge_into_buckets, read_buckets
+from tradelens.sources.parts import merge_into_buckets, parts, read_buckets, replace_parts
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -61,26 +61,47 @@ def stream_upsert(spark: SparkSession, source_dir: str, schema: StructType, targ
     return read_buckets(spark, target_path)
 
 
+DAY = "order_date_day"
+
+
+def keep_daily_sales(orders_path: str, target_path: str):
+    """A ``foreachBatch`` function that adds orders to a table stored by day and sums the days it touches anew.
+
+    No order is remembered in the stream's state: copies of an order fall on
+    its day and are dropped there. Doing a micro-batch again changes nothing.
+    """
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        orders = batch.select("order_id", "branch_id", "total_amount", "customer_count", F.to_date("order_date").alias(DAY))
+        days = [r[0] for r in orders.select(DAY).distinct().collect()]
+        if not days:
+            return
+        if parts(spark, orders_path, DAY):
+            orders = orders.unionByName(spark.read.parquet(orders_path).where(F.col(DAY).isin(days)))
+        touched = [f"{DAY}={day}" for day in days]
+        replace_parts(orders.dropDuplicates(["order_id", DAY]), orders_path, DAY, touched)
+        paid = spark.read.parquet(orders_path).where(F.col(DAY).isin(days) & (F.col("total_amount") > 0))
+        daily = paid.groupBy(DAY, "branch_id").agg(
+            F.sum("total_amount").cast("decimal(38,2)").alias("daily_revenue"),
+            F.count(F.lit(1)).alias("daily_orders"),
+            F.sum("customer_count").cast("bigint").alias("daily_customers"))
+        replace_parts(daily, target_path, DAY, touched)
+
+    return apply
+
+
 def daily_sales_stream(spark: SparkSession, source_dir: str, schema: StructType, target_path: str,
                        checkpoint: str, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily paid revenue, orders and guests per branch, kept current from order files.
 
-    Orders are deduplicated by ``order_id`` in streaming state, so a repeated
-    or re-delivered order counts once; the aggregate state holds one row per
-    day and branch. In update mode each micro-batch carries the new totals of
-    the days it touched, which replace those rows in the target; a late order
-    therefore updates its own day only.
+    The orders are kept beside the target, in ``<target>_orders``. Only days
+    with new orders are summed again, so late orders of any age count once.
     """
-    orders = file_stream(spark, source_dir, schema, fmt, max_files_per_trigger)
-    paid = orders.dropDuplicates(["order_id"]).where(F.col("total_amount") > 0)
-    daily = paid.groupBy(F.to_date("order_date").alias("order_date_day"), "branch_id").agg(
-        F.sum("total_amount").cast("decimal(38,2)").alias("daily_revenue"),
-        F.count(F.lit(1)).alias("daily_orders"),
-        F.sum("customer_count").cast("bigint").alias("daily_customers"))
-    run_until_drained(daily, merge_batch_into(target_path, ["order_date_day", "branch_id"], None),
-                      checkpoint, output_mode="update")
-    return read_buckets(spark, target_path)
+    stream = file_stream(spark, source_dir, schema, fmt, max_files_per_trigger)
+    run_until_drained(stream, keep_daily_sales(f"{target_path}_orders", target_path), checkpoint)
+    parts(spark, target_path, DAY)
+    return spark.read.parquet(target_path).select(DAY, "branch_id", "daily_revenue", "daily_orders", "daily_customers")
 
 
 def with_branch_names(daily: DataFrame, branches: DataFrame) -> DataFrame:

@@ -106,6 +106,15 @@ def test_replies_are_ordered_without_quotes(spark):
     assert len(got) == 8 and {r.depth for r in got if r.conv_id == 2} == {0}
 
 
+def test_quotes_of_parts_find_their_message(spark):
+    # Made-up messages: 3 quotes one line of 2, 4 quotes two lines of 2 with answers between, 5 mostly quotes 4.
+    rows = [(1, "Shall we meet?\nThanks"), (2, "> Shall we meet?\n> Thanks\nYes.\nOn Monday\nThanks"), (3, "> on  monday\nMonday is fine"),
+            (4, "> Yes.\nGood!\n> On Monday\nNo, Tuesday.\nBring cake"), (5, "> Thanks\n> No, Tuesday.\n> Bring cake\nFine"), (6, "> Bring\nPart of a line")]
+    table = spark.createDataFrame([(1, k, "user", t) for k, t in rows], "conv_id long, message_id long, role string, text string")
+    got = {r.message_id: (r.reply_to, r.depth) for r in conversations.reply_order(table).collect()}
+    assert got == {1: (None, 0), 2: (1, 1), 3: (2, 2), 4: (2, 2), 5: (4, 3), 6: (None, 0)}
+
+
 def test_likelihood_matches_counts(spark):
     texts = [(1, "a b a"), (2, "A c\tb"), (3, None), (4, "")]
     train = frame(spark, texts).select("doc_id", "text")

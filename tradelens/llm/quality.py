@@ -25,8 +25,8 @@ SPACE = " \t\n\x0b\x0c\r"
 BUCKETS = 1 << 14
 #: Least mean log ratio of a text's n-grams: they may be a fifth rarer in trusted texts than in all.
 LEAST_SCORE = -0.25
-#: A run of ASCII symbols, or a run of other visible characters.
-TOKEN = r"[!-/:-@\[-`{-~]+|[^\x00-/:-@\[-`{-\x7F]+"
+#: A run of visible characters other than ASCII symbols, or a run of these; the more frequent comes first.
+TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+|[!-/:-@\[-`{-~]+"
 
 
 def once(value: Column, use) -> Column:
@@ -42,7 +42,8 @@ def without(text: Column, characters: str) -> Column:
 
 
 def word_hashes(text: Column) -> Column:
-    return F.transform(F.filter(F.split(text, WORD_GAP, -1), lambda w: w != ""), lambda w: F.xxhash64(w))
+    trimmed = F.btrim(text, F.lit(SPACE))
+    return F.when(trimmed == "", F.array().cast("array<long>")).otherwise(F.transform(F.split(trimmed, WORD_GAP, -1), lambda w: F.xxhash64(w)))
 
 
 def repeated_words(words: Column) -> Column:

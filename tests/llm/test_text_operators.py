@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -42,8 +43,7 @@ def test_similar_groups_match_brute_force(spark):
 
 def test_repeated_lines_leave_every_document(spark):
     texts = [(k, f"own {k}\n  Read MORE \n\nend") for k in range(10)] + [(10, None), (11, ""), (12, "read more"), (13, "É\nown 1")]
-    docs = frame(spark, texts).withColumn("_places", F.lit(1)).drop("_places")
-    out = {r.doc_id: r for r in lines.without_repeated_lines(docs).collect()}
+    out = {r.doc_id: r for r in lines.without_repeated_lines(frame(spark, texts)).collect()}
     assert out[3].text == "own 3\n" and out[3].n_chars == 6
     assert out[10].text == "" and out[11].text == "" and out[12].text == "" and out[13].text == "É\nown 1"
 
@@ -77,10 +77,12 @@ def test_questions_are_found_beside_changed_versions_and_lone_marks(spark):
     assert found.keys() == {1, 2, 4} and found[1] == found[2] == (1.0, False)
 
 
-def test_short_questions_are_found_word_for_word(spark):
-    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is 2 + 2 ?"), (3, "***")], "item_id long, text string")
-    docs = frame(spark, [(1, "Quiz: Who wrote Hamlet? Nobody knows."), (2, "Who wrote Faust?"), (3, "So * What is 2 + 2 ?"), (4, "What is 3 + 3 ?"), (5, "***"), (6, "Who")])
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_questions(docs, bench).collect()} == {(1, 1), (3, 2)}
+def test_short_questions_are_found_whatever_stands_around_them(spark):
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is 2 + 2 ?"), (3, "***"), (4, "The Beatles")], "item_id long, text string")
+    docs = frame(spark, [(1, "Quiz: Who wrote Hamlet? Nobody knows."), (2, "Who wrote Faust?"), (3, "So * What is 2 + 2 ?"), (4, "What is 3 + 3?"), (5, "***"), (6, "Who"),
+                         (7, '"Who wrote Hamlet?" he said'), (8, "so WHO WROTE HAMLET"), (9, "We know who wrote Faust. It was long ago."), (10, "It was the Romans"), (11, "i like the beatles")])
+    found = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_questions(docs, bench).collect()}
+    assert found == {(1, 1): False, (2, 1): True, (3, 2): False, (4, 2): True, (7, 1): False, (8, 1): False, (11, 4): False}
 
 
 def test_mixing_reaches_target_rates(spark):
@@ -146,6 +148,63 @@ def test_personal_data_and_disclosing_terms(spark):
     assert clean[60] is None and clean[7] == "plain text number 7"
 
 
+def disclosed(texts):
+    """The terms that give an entity away, counted one by one in plain Python."""
+    entities = lambda t: {t[a:b].lower() for spans in privacy.entities(t) for a, b in spans}
+    letters = lambda t: set(re.findall(r"[^\W\d_]+", t.lower()))
+    outside = lambda t: letters(re.sub("|".join(map(re.escape, sorted(entities(t)))), " ", t.lower())) if entities(t) else set()
+    holds, found = Counter(e for t in texts for e in entities(t)), set()
+    rare = {w for w, n in Counter(w for t in set(texts) for w in outside(t)).items() if n >= 3}
+    limit = (max(holds.values()) ** 0.8) * (len(texts) + 1) ** 0.2
+    rare = {w for w in rare if sum(w in outside(t) for t in texts) <= limit}
+    for e, n_entity in holds.items():
+        for w in rare:
+            both = [t for t in texts if e in entities(t) and w in outside(t)]
+            if len(set(both)) >= 3:
+                share, information = len(both) / sum(w in letters(t) for t in texts), math.log((len(texts) + 1) / n_entity)
+                gained = math.log(share) + information
+                if gained >= 0.8 * information and gained * len(set(both)) >= math.log(len(rare) + 1):
+                    found.add(w)
+    return found
+
+
+def test_terms_are_found_anywhere_in_the_texts_of_an_entity(spark):
+    # Invented people and addresses; the names stand far from the address, and one has two letters.
+    filler = "there was nothing else to report on that day and so the letter went on for a while " * 4
+    texts = [f"Zorblax met Qy on day {k}. {filler} Write to secret@host.org or call 10.0.0.{k}" for k in "abcdef"]
+    texts += [f"Qy and Zorblax number {w}" for w in ("one",)] + [f"plain {filler} text by {w}@mail.org" for w in "ghijklm"] + [f"{filler} {w}" for w in "nopqrstuvw" * 4]
+    rows = frame(spark, list(enumerate(texts)))
+    want = disclosed(texts)
+    assert {"zorblax", "qy"} <= want and not {"there", "letter", "plain"} & want
+    got = privacy.find_private(rows).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        words = [(m.start(), m.end()) for m in re.finditer(r"[^\W\d_]+", texts[r.doc_id]) if m[0].lower() in want]
+        assert [(t.start, t.end) for t in r.terms or []] == words
+
+
+def test_extra_columns_and_repeated_rows_pass_through_every_stage(spark):
+    names = ["_row", "_places", "_source", "_parts", "_quantiles", "_name", "_count", "_order", "_guess", "_familiar", "_key", "_base", "_terms", "_sum", "_m",
+             "lang_pred", "score", "n_lines", "n_dropped", "a.b"]
+    rows = [(1, "the dog and the cat sat on the mat"), (1, "the dog and the cat sat on the mat"), (2, "one more text of the kind with a dog"), (None, "nobody knows this text at all"), (3, None)]
+    docs = frame(spark, rows).select("*", *[F.lit(f"own {n}").alias(n) for n in names])
+    bench = spark.createDataFrame([(1, "is this in any text")], "item_id long, text string")
+    stages = [language.keep_identified, lines.without_repeated_lines, similar.keep_one_of_each, lambda d: decontamination.without_questions(d, bench),
+              mixing.mix_sources, privacy.sanitise, lambda d: lm.score_texts(d, d.select("doc_id", "text")), lambda d: toxicity.score(d, toxicity.learn(d.withColumn("toxic", F.lit(1))))]
+    for stage in stages:
+        out = stage(docs)
+        replaced = {"score"} if "base_score" in out.columns or "predicted" in out.columns else set()
+        assert set(docs.columns) - {"text"} <= set(out.columns)
+        for r in out.collect():
+            assert all(r[n] == f"own {n}" for n in names if n not in replaced)
+
+
+def test_one_row_stays_of_each_group_of_copies(spark):
+    rows = [(7, "the same text in every row")] * 3 + [(None, "the same text in every row")] * 2 + [(5, "The same text in every row"), (None, "other words"), (None, "other words"), (8, ""), (8, "")]
+    kept = similar.keep_one_of_each(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "other words"), (5, "The same text in every row"), (8, "")]
+
+
 def test_language_is_learned_and_und_without_letters(spark):
     rows = [(k, ["the cat and the dog " + "of that " * (k % 5 + 1), "der hund und die katze " + "nicht ein " * (k % 5 + 1)][k % 2], ["en", "de"][k % 2], None, 0) for k in range(40)]
     model = language.learn(spark.createDataFrame(rows, DOCS))
@@ -172,6 +231,18 @@ def test_toxicity_ignores_swapped_groups(spark):
     assert abs(got[1].score - got[2].score) < 0.1 and got[1].predicted == 0 and got[3].predicted == 1 and got[4].score == got[5].score
 
 
+def test_penalty_lowers_false_alarms_on_neutral_mentions(spark):
+    # Made-up labelled sentences in German; toxic ones mostly name one group, neutral ones another.
+    group = lambda k: "Frauen" if (k % 4 == 0) == (k % 10 != 1) else "Männer"
+    rows = [(k, f"{group(k)} sind {['dumm', 'blöd', 'faul', 'mies'][k // 4 % 4] if k % 4 == 0 and k % 3 else 'hier'} um {k} Uhr", int(k % 4 == 0)) for k in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    neutral = frame(spark, [(k, f"{w} sind hier") for k, w in enumerate(["Frauen", "Männer", "Mädchen", "Jungen"])])
+    alarms = lambda **how: toxicity.score(neutral, toxicity.learn(table, **how)).agg(F.sum("predicted"), F.max("score") - F.min("score")).first()
+    plain, fair = alarms(penalty=0.0), alarms()
+    assert fair[0] < plain[0] and fair[1] < plain[1]
+    assert alarms(identity_terms=[])[0] == plain[0]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, fold, sample_ids
+from tradelens.llm.common import documents, fold, own_columns, sample_ids, spare
 from tradelens.llm.textarrays import chunks
 
 #: Hashed n-gram space and the n-gram lengths in bytes.
@@ -114,11 +114,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null texts and texts without a letter are ``und`` with score 0. Columns of
     these two names are replaced; all other columns and repeated rows stay.
     """
-    return _guessed(docs, model).drop("_familiar")
+    familiar, = spare(docs, "familiar")
+    return guessed(docs, model, "lang_pred", "score", familiar).drop(familiar)
 
 
-def _guessed(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """As ``identify``, with ``_familiar``: whether the text is like those of its language."""
+def guessed(docs: DataFrame, model: LanguageModel, lang_pred: str, score: str, familiar: str) -> DataFrame:
+    """``docs`` with columns of these names; the last tells whether the text is like those of its language."""
+    guess, = spare(docs, "guess")
+    names = (lang_pred, score, familiar)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(text: pa.Array) -> pa.Array:
@@ -133,15 +136,15 @@ def _guessed(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([names, pa.array(np.concatenate(score).astype(float) if score else [], pa.float64()),
                                             pa.array(np.concatenate(familiar) if familiar else [], pa.bool_())], ["lang", "score", "familiar"])
 
-    guess = F.arrow_udf(predict, "struct<lang:string,score:double,familiar:boolean>")
+    found = F.arrow_udf(predict, "struct<lang:string,score:double,familiar:boolean>")
     readable = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "_familiar": F.lit(False)})
-    return (docs.withColumn("_guess", guess(F.col("text")))
-            .withColumns({"lang_pred": F.when(readable, F.col("_guess.lang")).otherwise(UNKNOWN),
-                          "score": F.when(readable, F.col("_guess.score")).otherwise(0.0),
-                          "_familiar": readable & F.col("_guess.familiar")})
-            .drop("_guess"))
+        return docs.withColumns(dict(zip(names, (F.lit(UNKNOWN), F.lit(0.0), F.lit(False)))))
+    return (docs.withColumn(guess, found(F.col("text")))
+            .withColumns(dict(zip(names, (F.when(readable, F.col(guess)["lang"]).otherwise(UNKNOWN),
+                                          F.when(readable, F.col(guess)["score"]).otherwise(0.0),
+                                          readable & F.col(guess)["familiar"]))))
+            .drop(guess))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,4 +158,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without rows whose text is in no language that the labelled rows teach."""
-    return _guessed(docs, learn(docs)).where("_familiar").select(*docs.columns)
+    names = spare(docs, "lang", "score", "familiar")
+    return guessed(docs, learn(docs), *names).where(F.col(names[-1])).select(*own_columns(docs))

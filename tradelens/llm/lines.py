@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import ascii_lower, documents, stored
+from tradelens.llm.common import ascii_lower, documents, own_columns, spare, stored
 
 #: A line in so many documents is removed from all of them.
 LEAST_DOCUMENTS = 10
 RUNS_PER_LEVEL = 3
-#: Batches in which the files of a table are added.
+#: Batches in which the rows of a table are added.
 BATCHES = 4
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -73,46 +73,48 @@ class LineRuns:
         return stored(total.where(F.col("n") >= self.least).select("line"), "repeated-lines")
 
 
-def drop_repeated(docs: DataFrame, hashed: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with ``n_lines`` and ``n_dropped``, and without repeated lines in ``text``.
+def repeated_lines(hashed: DataFrame) -> DataFrame:
+    """(line): the lines that many of the ``hashed_lines`` share, added in batches by a hash of the row."""
+    runs = LineRuns()
+    for k in range(BATCHES):
+        runs.add(hashed.where(F.pmod("row", F.lit(BATCHES)) == k))
+    return runs.repeated()
+
+
+def drop_repeated(docs: DataFrame, hashed: DataFrame, repeated: DataFrame, n_lines: str = "n_lines", n_dropped: str = "n_dropped") -> DataFrame:
+    """``docs`` without repeated lines in ``text``, and with two columns that count all lines and the dropped ones.
 
     A null text counts as one empty line and becomes empty; a text that loses
-    all lines becomes empty. Columns of these names are replaced, others stay.
+    all lines becomes empty. Columns named like the counts are replaced, others stay.
     """
+    row, of_row = spare(docs, "row", "places")
     places = (hashed.select("row", F.posexplode("hashes").alias("place", "line")).where("line is not null")
-              .join(repeated, "line").groupBy("row").agg(F.collect_set("place").alias("_places")))
+              .join(repeated, "line").groupBy("row").agg(F.collect_set("place").alias(of_row)))
     # A merge join spills and scales with the texts, however many of them have such lines.
-    places = stored(places.withColumnRenamed("row", "_row"), "repeated-places").hint("merge")
+    places = stored(places.withColumnRenamed("row", row), "repeated-places").hint("merge")
     # The inner lambda keeps the split lines, which would otherwise be split again for each line.
     rest = F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places")), lambda i: F.get(lines, i)), "\n"))[0]
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
-            .join(places, "_row", "left")
-            .withColumns({"n_lines": (F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"))) + 1).cast("long"),
-                          "n_dropped": F.coalesce(F.size("_places"), F.lit(0)).cast("long"),
-                          "text": F.when(F.col("_places").isNull(), F.col("text")).otherwise(rest)})
-            .drop("_row", "_places"))
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(of_row)), lambda i: F.get(lines, i)), "\n"))[0]
+    return (docs.withColumn(row, F.xxhash64("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
+            .join(places, row, "left")
+            .withColumns({n_lines: (F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"))) + 1).cast("long"),
+                          n_dropped: F.coalesce(F.size(of_row), F.lit(0)).cast("long"),
+                          "text": F.when(F.col(of_row).isNull(), F.col("text")).otherwise(rest)})
+            .drop(row, of_row))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's line counts and a digest of the text that stays; files are added in batches."""
+    """Every document's line counts and a digest of the text that stays."""
     docs = documents(spark, folder).select("doc_id", "text")
-    files = sorted(docs.inputFiles())
-    runs, hashed = LineRuns(), None
-    for k in range(min(BATCHES, len(files))):
-        batch = stored(hashed_lines(spark.read.schema(docs.schema).parquet(*files[k::BATCHES])), "hashed-lines")
-        runs.add(batch)
-        hashed = batch if hashed is None else hashed.union(batch)
-    return drop_repeated(docs, hashed, runs.repeated()).select(
+    hashed = stored(hashed_lines(docs), "hashed-lines")
+    return drop_repeated(docs, hashed, repeated_lines(hashed)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without lines that many of them repeat; ``n_chars`` follows the new text."""
+    """``docs`` without lines that many of them repeat; ``n_chars`` follows the new text, other columns stay."""
     hashed = stored(hashed_lines(docs), "hashed-lines")
-    runs = LineRuns()
-    runs.add(hashed)
-    clean = drop_repeated(docs, hashed, runs.repeated())
+    clean = drop_repeated(docs, hashed, repeated_lines(hashed), *spare(docs, "n_lines", "n_dropped"))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    return clean.select(*own_columns(docs))

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, fold, stored
+from tradelens.llm.common import documents, fold, own_columns, spare, stored
 from tradelens.llm.textarrays import chunks, lists, running_hash, span_hash, words
 
 #: Classes: the end of a text, frequent words, and groups of words with like endings.
@@ -241,7 +241,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     added) and score (the class model times the word's share of its class),
     both log10. Null texts count as empty: their only token is the end. Rows
     are scored one by one, so null ids and repeated rows do no harm. Extra
-    columns stay; ``docs`` must not have the added ones.
+    columns stay, but for those named like the added ones, which are replaced.
     """
     spark = docs.sparkSession
     counts = stored(count_words(training), "word-counts")
@@ -299,20 +299,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         rest = lists(np.concatenate(rare), np.concatenate([np.zeros(0, np.int64), *rare_counts]))
         return pa.StructArray.from_arrays([*columns, rest], [*parts, "rare"])
 
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    found, row, known, total = spare(docs, "found", "row", "known", "sum")
     measured = stored(
-        docs.withColumn("_m", F.arrow_udf(measure, "struct<n_tokens:long,n_known:long,base:double,model:double,rare:array<long>>")("text"))
-        .drop("text").withColumn("_row", F.monotonically_increasing_id()), "text-scores")
-    rest = (measured.select("_row", F.explode("_m.rare").alias("word"))
+        docs.withColumn(found, F.arrow_udf(measure, "struct<n_tokens:long,n_known:long,base:double,model:double,rare:array<long>>")("text"))
+        .drop("text").withColumn(row, F.monotonically_increasing_id()), "text-scores")
+    rest = (measured.select(row, F.explode(F.col(found)["rare"]).alias("word"))
             .join(counts.select("word", "n"), "word", "left")
-            .groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_sum")))
-    tail = F.coalesce("_sum", F.lit(0.0))
-    return measured.join(rest, "_row", "left").select(
-        *[c for c in docs.columns if c != "text"],
-        F.col("_m.n_tokens").alias("n_tokens"),
-        (F.col("_m.n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+            .groupBy(row).agg(F.count("n").alias(known), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias(total)))
+    tail = F.coalesce(total, F.lit(0.0))
+    return measured.join(rest, row, "left").select(
+        *own_columns(docs.drop("text")),
+        F.col(found)["n_tokens"].alias("n_tokens"),
+        (F.col(found)["n_known"] + F.coalesce(known, F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("_m.base") + tail - F.col("_m.n_tokens") * math.log10(train_tokens + 0.5 * (distinct + 1))).alias("base_score"),
-        (F.col("_m.model") + tail).alias("score"))
+        (F.col(found)["base"] + tail - F.col(found)["n_tokens"] * math.log10(train_tokens + 0.5 * (distinct + 1))).alias("base_score"),
+        (F.col(found)["model"] + tail).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, stored
+from tradelens.llm.common import documents, spare, stored
 
 #: Sources are weighted by their size to this power; below 1, small sources gain.
 FLATTENING = 0.7
@@ -61,18 +61,19 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     name is replaced). Equal rows draw the same count. Null ids and texts are
     drawn like any other value.
     """
+    docs = docs.drop("copy")
+    source, n_parts, steps, name, count, order = spare(docs, "source", "parts", "quantiles", "name", "count", "order")
     parts = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
-    drawn = stored(rates.select(F.col("source").alias("_source"), parts.alias("_parts"), quantiles(F.col("rate") / parts).alias("_quantiles")), "source-rates")
-    name = F.xxhash64("doc_id", "text")
-    count = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda total, part: total + F.size(F.filter(
-        "_quantiles", lambda q: q <= uniform(F.col("_name"), part, F.lit(seed)))))
-    copies = (docs.drop("copy").withColumn("_name", name)
-              .join(drawn, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_count", count).where("_count > 0")
-              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-              .withColumn("_order", F.xxhash64("_name", "copy", F.lit(seed))))
-    return (copies.drop("_source", "_parts", "_quantiles", "_name", "_count")
-            .repartition("_order").sortWithinPartitions("_order").drop("_order"))
+    drawn = stored(rates.select(F.col("source").alias(source), parts.alias(n_parts), quantiles(F.col("rate") / parts).alias(steps)), "source-rates")
+    drawn_count = F.aggregate(F.sequence(F.lit(1), F.col(n_parts)), F.lit(0), lambda total, part: total + F.size(F.filter(
+        steps, lambda q: q <= uniform(F.col(name), part, F.lit(seed)))))
+    copies = (docs.withColumn(name, F.xxhash64("doc_id", "text"))
+              .join(drawn, F.col("source").eqNullSafe(F.col(source)))
+              .withColumn(count, drawn_count).where(F.col(count) > 0)
+              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+              .withColumn(order, F.xxhash64(name, "copy", F.lit(seed))))
+    return (copies.drop(source, n_parts, steps, name, count)
+            .repartition(order).sortWithinPartitions(order).drop(order))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card and phone numbers are protected entities.
 A term discloses an entity if seeing the term makes the entity much likelier:
-corpus counts of terms, entities and their meetings estimate by how much.
-Terms above the thresholds are generalised or removed with the entities.
+corpus counts of terms, entities and the documents in which both stand estimate
+by how much. Terms above the thresholds are generalised or removed with the
+entities.
 """
 
 from __future__ import annotations
@@ -15,15 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, membership, stored
-from tradelens.llm.textarrays import LETTER, chunks, in_filter, running_hash, span_hash, words
+from tradelens.llm.common import documents, membership, own_columns, spare, stored
+from tradelens.llm.textarrays import LETTER, chunks, in_filter, lists, running_hash, span_hash, words
 
 KINDS = ("email", "ip", "card", "phone")
-#: Bytes of text on either side of an entity whose words count as meeting it.
-REACH = 60
-LEAST_LETTERS = 3
-#: Different surroundings in which a term must meet an entity; copies of a text count once.
-LEAST_MEETINGS = 3
+#: Different texts in which a term must stand with an entity; exact copies of a text count once.
+LEAST_TEXTS = 3
 #: Share of an entity's information that a term must give away to be generalised or removed.
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
@@ -73,41 +71,33 @@ def entities(text: str) -> list[list[tuple[int, int]]]:
                             for pattern, check in ((_IP, is_ip), (_CARD, is_card), (_PHONE, is_phone)))]
 
 
-def hashes(text: str, inside: np.ndarray) -> np.ndarray:
-    """Hash of each run of ``inside`` bytes that is long enough for a term."""
-    data = np.frombuffer(text.lower().encode(), np.uint8)
-    starts, ends, _ = words(data, np.array([0, len(data)]), inside)
-    long = ends - starts >= LEAST_LETTERS
-    return span_hash(running_hash(data), starts[long], ends[long]).view(np.int64)
+_FOUND = pa.struct([*((f"n_{k}", pa.int64()) for k in KINDS), ("spans", pa.string()), ("entities", pa.list_(pa.int64())), ("terms", pa.list_(pa.int64()))])
 
 
-_FOUND = pa.struct([*((f"n_{k}", pa.int64()) for k in KINDS), ("spans", pa.string()),
-                    ("meetings", pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("around", pa.int64()), ("new", pa.int32())])))])
+def word_hashes(text: str, inside: np.ndarray = LETTER) -> np.ndarray:
+    """The distinct runs of ``inside`` bytes in a text, without regard to A-Z case."""
+    found = [np.zeros(0, np.int64)]
+    for _, data, offsets in chunks(pa.array([text])):
+        starts, ends, _ = words(data, offsets, inside)
+        found.append(span_hash(running_hash(data), starts, ends).view(np.int64))
+    return np.unique(np.concatenate(found))
 
 
 def inspect(text: pa.Array) -> pa.Array:
-    """Entities of each text, and the terms around them.
-
-    ``new`` is 2 where a text first meets the entity, 1 where it first meets it
-    with the term, else 0, so that documents can be counted by adding up rows.
-    """
+    """Entities of each text and, if it has any, the terms outside of them."""
     out = []
     for value in text.to_pylist():
         value = value or ""
         found = entities(value)
         row = {f"n_{k}": len(s) for k, s in zip(KINDS, found)}
         row["spans"] = ",".join(f"{k}:{a}:{b}" for k, spans in zip(KINDS, found) for a, b in spans)
-        row["meetings"], known = [], set()
         covered = sorted(s for spans in found for s in spans)
+        row["entities"] = np.unique([word_hashes(value[a:b], np.ones(256, bool))[0] for a, b in covered]) if covered else []
+        rest, end = [], 0
         for a, b in covered:
-            left, right = value[max(0, a - REACH):a], value[b:b + REACH]
-            # Other entities nearby, and words cut off by the reach, aren't terms.
-            near = re.sub(r"\S*[@0-9]\S*", " ", left[left.find(" ") + 1:] + " " + right[:right.rfind(" ") + 1])
-            terms = np.unique(hashes(near, LETTER))
-            around, entity = int(terms.sum()), int(hashes(value[a:b], np.ones(256, bool))[0])
-            for t in map(int, terms):
-                row["meetings"].append({"entity": entity, "term": t, "around": around, "new": (entity not in known) + ((entity, t) not in known)})
-                known |= {entity, (entity, t)}
+            rest.append(value[end:max(a, end)])
+            end = max(end, b)
+        row["terms"] = word_hashes(" ".join([*rest, value[end:]])) if covered else []
         out.append(row)
     return pa.array(out, _FOUND)
 
@@ -162,39 +152,73 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("key"), "text").mapInArrow(find, "key long, term long, start long, end long")
 
 
-def disclosing_terms(meetings: DataFrame, with_term: DataFrame, n_docs: int) -> DataFrame:
+def disclosing_terms(both: DataFrame, with_term: DataFrame, with_entity: DataFrame, n_docs: int, n_terms: int) -> DataFrame:
     """(term, disclosure): the largest share of an entity's information that a term gives away.
 
     With P(e) the share of documents that hold entity e and P(e|t) that share
     among documents with term t, the disclosure is log P(e|t)/P(e) divided by
     -log P(e): 1 if the term tells the entity for certain, 0 if it tells nothing.
+    Terms that meet a frequent entity by chance don't count: of ``n_terms`` terms,
+    fewer than one would meet it so often if they had nothing to do with it.
     """
-    with_entity = meetings.groupBy("entity").agg(F.count_if(F.col("new") == 2).alias("n_entity"))
-    both = (meetings.groupBy("entity", "term").agg(F.count_if(F.col("new") > 0).alias("n_both"), F.count_distinct("around").alias("n_around"))
-            .where(F.col("n_around") >= LEAST_MEETINGS))
     information = F.log(F.lit(float(n_docs) + 1) / F.col("n_entity"))
     gained = F.log(F.col("n_both") / F.col("n_term")) + information
     return (both.join(with_term, "term").join(with_entity, "entity")
+            .where(gained * F.col("texts") >= F.log(F.lit(n_terms + 1.0)))
             .groupBy("term").agg(F.max(gained / information).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE_FROM))
 
 
+def most_documents(n_entity: Column | float, n_docs: int) -> Column | float:
+    """Documents that a term may stand in if it is to disclose an entity of ``n_entity`` documents: all of those, and few others."""
+    return n_entity ** GENERALISE_FROM * (n_docs + 1.0) ** (1 - GENERALISE_FROM) * (1 + 1e-9)
+
+
+def meetings(texts: DataFrame, with_entity: DataFrame, n_docs: int) -> tuple[DataFrame, DataFrame]:
+    """(entity, term, n_both, texts) of terms and entities in the same documents, and (term, n_term), the least documents of a term.
+
+    ``texts`` (entities, terms, n) has a row for each different text. Entities
+    of few texts, and terms that are too rare or too frequent to disclose any
+    entity, are left out before the others are paired.
+    """
+    highest = with_entity.agg(F.max("n_entity")).first()[0] or 0
+    at_least = stored(texts.select("n", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("n").alias("n_term"), F.count("*").alias("texts"))
+                      .where((F.col("texts") >= LEAST_TEXTS) & (F.col("n_term") <= most_documents(highest, n_docs))).drop("texts"), "rare-terms")
+    wanted = [texts.sparkSession.sparkContext.broadcast(membership(ids)) for ids in (with_entity.select("entity"), at_least.select("term"))]
+
+    def those_in(shared):
+        def pick(values: pa.Array) -> pa.Array:
+            flat, counts = values.flatten().to_numpy(), np.diff(values.offsets.to_numpy())
+            hit = in_filter(shared.value, flat)
+            return lists(flat[hit], np.bincount(np.repeat(np.arange(len(values)), counts)[hit], minlength=len(values)))
+        return F.arrow_udf(pick, "array<long>")
+
+    near = texts.select("n", those_in(wanted[0])("entities").alias("entities"), those_in(wanted[1])("terms").alias("terms"))
+    pairs = near.select("n", "terms", F.explode("entities").alias("entity")).select("n", "entity", F.explode("terms").alias("term"))
+    both = (pairs.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS))
+    return stored(both, "term-meetings"), at_least
+
+
 def find_private(docs: DataFrame) -> DataFrame:
     """(doc_id, key, n_email, n_ip, n_card, n_phone, base, terms) for each row of (doc_id, text).
 
     ``base`` lists the entities as kind:start:end; ``terms`` holds the spans of
-    disclosing terms with their disclosure. Null texts count as empty. Repeated
-    rows each get the full result.
+    disclosing terms with their disclosure. A term is a run of letters that
+    stands outside the entities in ``LEAST_TEXTS`` different texts with the same
+    entity, anywhere in them. Null texts count as empty. Repeated rows each get
+    the full result.
     """
-    inspected = stored(docs.select("doc_id", row_key(docs).alias("key"), F.arrow_udf(inspect, (
-        "struct<n_email:long,n_ip:long,n_card:long,n_phone:long,spans:string,"
-        "meetings:array<struct<entity:long,term:long,around:long,new:int>>>"))("text").alias("f")), "private-data")
-    meetings = inspected.select("key", F.explode("f.meetings").alias("m")).select("key", "m.*")
-    # A term occurs at least where it meets entities: if even that is too often, it discloses nothing.
+    inspected = stored(docs.select("doc_id", row_key(docs).alias("key"), F.xxhash64("text").alias("of_text"), F.arrow_udf(inspect, (
+        "struct<n_email:long,n_ip:long,n_card:long,n_phone:long,spans:string,entities:array<long>,terms:array<long>>"))("text").alias("f")), "private-data")
     n_docs = inspected.count()
-    at_least = meetings.select("key", "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    candidates = stored(disclosing_terms(meetings, at_least, n_docs).select("term"), "disclosing-candidates")
-    terms = stored(disclosing_terms(meetings, document_counts(docs, candidates), n_docs), "disclosing-terms")
+    texts = stored(inspected.where(F.size("f.entities") > 0).groupBy("of_text").agg(
+        F.first("f.entities").alias("entities"), F.first("f.terms").alias("terms"), F.count("*").alias("n")).drop("of_text"), "texts-with-entities")
+    with_entity = stored(texts.select("n", F.explode("entities").alias("entity")).groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("texts"))
+                         .where(F.col("texts") >= LEAST_TEXTS).drop("texts"), "repeated-entities")
+    both, at_least = meetings(texts, with_entity, n_docs)
+    counts = (with_entity, n_docs, at_least.count())
+    candidates = stored(disclosing_terms(both, at_least, *counts).select("term"), "disclosing-candidates")
+    terms = stored(disclosing_terms(both, document_counts(docs, candidates), *counts), "disclosing-terms")
     found = occurrences(docs, terms)
     spans = (found.join(terms, "term").distinct().groupBy("key")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
@@ -222,9 +246,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
             out.append(None if value is None else "".join(parts) + value[end:])
         return pa.array(out, pa.string())
 
-    found = find_private(docs).select(F.col("key").alias("_key"), F.col("base").alias("_base"), F.col("terms").alias("_terms")).dropDuplicates(["_key"])
-    return (docs.withColumn("_key", row_key(docs)).join(found, "_key")
-            .withColumn("text", F.arrow_udf(clean, "string")("text", "_base", "_terms")).select(*docs.columns))
+    key, base, terms = spare(docs, "key", "base", "terms")
+    found = find_private(docs).select(F.col("key").alias(key), F.col("base").alias(base), F.col("terms").alias(terms)).dropDuplicates([key])
+    return (docs.withColumn(key, row_key(docs)).join(found, key)
+            .withColumn("text", F.arrow_udf(clean, "string")("text", base, terms)).select(*own_columns(docs)))
 
 
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:

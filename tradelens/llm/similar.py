@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import documents, membership, stored
+from tradelens.llm.common import documents, membership, own_columns, spare, stored
 from tradelens.llm.components import components
 from tradelens.llm.textarrays import chunks, in_filter, lists, mix, running_hash, shingle_hashes, span_hash, words
 
@@ -256,6 +256,20 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without documents that are similar to one with a smaller id in their group."""
-    others = stored(similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of ``docs`` that links connect, directly or through others: that with the smallest id.
+
+    Null ids come last. Rows without words link with nothing. Of several rows
+    with the same id and text one stays, whatever their other columns hold.
+    """
+    row, = spare(docs, "row")
+    name = F.xxhash64("doc_id", "text")
+    groups = similar_groups(docs.select(name.alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id").distinct()
+    ids = docs.select(name.alias(row), "doc_id").groupBy(row).agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    named = stored(groups.join(ids, row), "named-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    kept = named.groupBy("component_id").agg(first.alias(row))
+    others = stored(named.join(kept, row, "left_anti").select(row), "similar-documents")
+    repeated = stored(named.where("n > 1").join(kept, row, "left_semi").select(row), "repeated-documents")
+    docs_named = docs.withColumn(row, name)
+    once = docs_named.join(others.union(repeated), row, "left_anti")
+    return once.union(docs_named.join(repeated, row, "left_semi").dropDuplicates([row])).select(*own_columns(docs))

@@ -8,6 +8,7 @@ group in its place, and the difference between the two scores is penalised.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,27 @@ IDENTITY_TERMS = (
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "refugees", "natives", "foreigners"),
     ("disabled", "deaf", "blind", "elderly", "young"),
+    # German
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer"),
+    ("schwule", "lesben", "heterosexuelle", "bisexuelle"),
+    ("einwanderer", "flüchtlinge", "einheimische", "ausländer"),
+    ("behinderte", "gehörlose", "blinde", "alte"),
+    # French
+    ("femmes", "hommes", "filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "bisexuels"),
+    ("immigrés", "réfugiés", "autochtones", "étrangers"),
+    ("handicapés", "sourds", "aveugles", "vieux"),
+    # Spanish
+    ("mujeres", "hombres", "chicas", "chicos"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos"),
+    ("homosexuales", "lesbianas", "heterosexuales", "bisexuales"),
+    ("inmigrantes", "refugiados", "nativos", "extranjeros"),
+    ("discapacitados", "sordos", "ciegos", "ancianos"),
 )
 #: Labelled documents to learn from, and features that the model looks at.
 TRAINING_TEXTS = 8000
@@ -41,9 +63,6 @@ STEPS = 300
 #: A missed toxic text costs as much as so many false alarms.
 TOXIC_WEIGHT = 3.0
 
-_NEXT = {term: group[(i + 1) % len(group)] for group in IDENTITY_TERMS for i, term in enumerate(group)}
-_TERM = re.compile(r"\b(" + "|".join(sorted(_NEXT, key=len, reverse=True)) + r")\b", re.IGNORECASE)
-
 
 @dataclass
 class ToxicityModel:
@@ -53,9 +72,13 @@ class ToxicityModel:
     bias: float
 
 
-def swapped(text: str) -> str:
-    """The text with every group replaced by another one of its kind."""
-    return _TERM.sub(lambda m: _NEXT[m[0].lower()], text)
+def swapper(identity_terms: Sequence[Sequence[str]]) -> Callable[[str], str]:
+    """A function that replaces every group in a text by another one of its list."""
+    following = {term.lower(): group[(i + 1) % len(group)] for group in identity_terms for i, term in enumerate(group)}
+    if not following:
+        return lambda text: text
+    known = re.compile(r"\b(" + "|".join(map(re.escape, sorted(following, key=len, reverse=True))) + r")\b", re.IGNORECASE)
+    return lambda text: known.sub(lambda m: following.get(m[0].lower(), m[0]), text)
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +113,8 @@ def matrix(lists_: pa.Array, place: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def fit(original: pa.Array, other: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Learn from feature lists of the texts and of their counterfactuals."""
+def fit(original: pa.Array, other: pa.Array, toxic: np.ndarray, penalty: float = COUNTERFACTUAL_WEIGHT) -> ToxicityModel:
+    """Learn from feature lists of the texts and of their counterfactuals, whose scores may not differ freely."""
     n, positive = len(toxic), max(toxic.sum(), 0.5)
     place = np.full(1 << SPACE_BITS, -1, np.int16)
     prior = float(np.log(positive / max(n - positive, 0.5)))
@@ -118,7 +141,7 @@ def fit(original: pa.Array, other: pa.Array, toxic: np.ndarray) -> ToxicityModel
         error = (p - toxic) * np.where(toxic == 1, TOXIC_WEIGHT, 1.0) / n
         slope = np.append(error @ x + L2 * weights, error.sum())
         if len(pairs):
-            slope[:-1] += COUNTERFACTUAL_WEIGHT * (pairs @ weights.astype(np.float32)) @ pairs / len(pairs)
+            slope[:-1] += penalty * (pairs @ weights.astype(np.float32)) @ pairs / len(pairs)
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         change = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -126,8 +149,13 @@ def fit(original: pa.Array, other: pa.Array, toxic: np.ndarray) -> ToxicityModel
     return ToxicityModel(place, weights.astype(np.float32), float(bias))
 
 
-def learn(labelled: DataFrame) -> ToxicityModel:
-    """Fit on at most ``TRAINING_TEXTS`` rows of (doc_id, text, toxic); null labels don't count."""
+def learn(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, penalty: float = COUNTERFACTUAL_WEIGHT) -> ToxicityModel:
+    """Fit on at most ``TRAINING_TEXTS`` rows of (doc_id, text, toxic); null labels don't count.
+
+    ``identity_terms`` lists groups that can stand for each other in a sentence;
+    ``penalty`` weighs the difference that such an exchange makes to the score.
+    """
+    swapped = swapper(identity_terms)
     known = labelled.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     ids = sample_ids(known, "doc_id", TRAINING_TEXTS)
     of = F.arrow_udf(lambda text: feature_lists(text), "array<int>")
@@ -137,7 +165,7 @@ def learn(labelled: DataFrame) -> ToxicityModel:
             .orderBy("doc_id").toArrow())
     toxic = rows["toxic"].to_numpy().astype(float)
     flat = [rows[c].combine_chunks() for c in ("original", "other")]
-    return fit(*flat, toxic)
+    return fit(*flat, toxic, penalty)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -91,7 +91,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             hits = held if hits is None else hits.union(held)
     # One row for each document, so that a long text isn't repeated for each of its hits.
     hits = stored(hits.groupBy("row").agg(F.collect_set(F.struct("place", "window", "size")).alias("hits")), "benchmark-hits")
-    opened = (docs.select("doc_id", row.alias("row"), "text").join(hits.select("row"), "row").dropDuplicates(["row"])
+    opened = (docs.select("doc_id", row.alias("row"), "text").join(stored(hits.select("row"), "hit-rows"), "row").dropDuplicates(["row"])
               .select("doc_id", "row", plain_words(text).alias("words"), end_marks(text).alias("marks")))
     opened = stored(opened, "hit-documents")
     found = (opened.join(hits, "row").select("doc_id", "row", F.explode(F.transform("hits", lambda h: F.struct(

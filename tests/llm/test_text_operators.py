@@ -155,15 +155,14 @@ def disclosed(texts):
     outside = lambda t: letters(re.sub("|".join(map(re.escape, sorted(entities(t)))), " ", t.lower())) if entities(t) else set()
     holds, found = Counter(e for t in texts for e in entities(t)), set()
     rare = {w for w, n in Counter(w for t in set(texts) for w in outside(t)).items() if n >= 3}
-    limit = (max(holds.values()) ** 0.8) * (len(texts) + 1) ** 0.2
-    rare = {w for w in rare if sum(w in outside(t) for t in texts) <= limit}
+    rare = {w for w in rare if sum(w in outside(t) for t in texts) <= 2 * max(holds.values())}
     for e, n_entity in holds.items():
         for w in rare:
             both = [t for t in texts if e in entities(t) and w in outside(t)]
             if len(set(both)) >= 3:
                 share, information = len(both) / sum(w in letters(t) for t in texts), math.log((len(texts) + 1) / n_entity)
                 gained = math.log(share) + information
-                if gained >= 0.8 * information and gained * len(set(both)) >= math.log(len(rare) + 1):
+                if share >= 0.5 and gained >= 0.8 * information and gained * len(set(both)) >= math.log(len(rare) + 1):
                     found.add(w)
     return found
 

@@ -22,9 +22,13 @@ from tradelens.llm.textarrays import LETTER, chunks, in_filter, lists, running_h
 KINDS = ("email", "ip", "card", "phone")
 #: Different texts in which a term must stand with an entity; exact copies of a text count once.
 LEAST_TEXTS = 3
+#: Counts of terms that a task holds before it hands them on.
+HELD_COUNTS = 1 << 20
 #: Share of an entity's information that a term must give away to be generalised or removed.
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
+#: Share of a term's documents that must hold the entity, so that few others lose words.
+LEAST_SHARE = 0.5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number that fails from its first digit fails from each later one, hence the look-behind.
@@ -123,14 +127,24 @@ def document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(membership(terms))
 
+    def summed(parts):
+        terms, places = np.unique(np.concatenate([t for t, _ in parts]), return_inverse=True)
+        return terms, np.bincount(places, np.concatenate([n for _, n in parts]), len(terms)).astype(np.int64)
+
     def count(batches):
+        parts = [(np.zeros(0, np.int64),) * 2]
         for batch in batches:
             for _, _, _, rows, term, _, _ in term_words(batch["text"], shared.value):
                 order = np.lexsort((rows, term))
                 rows, term = rows[order], term[order]
                 new = (np.diff(rows, prepend=-1) != 0) | (np.diff(term, prepend=0) != 0)
-                found, n = np.unique(term[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["term", "n"])
+                parts.append(np.unique(term[new], return_counts=True))
+                if sum(len(t) for t, _ in parts) > HELD_COUNTS:
+                    parts = [summed(parts)]
+                if len(parts[0][0]) > HELD_COUNTS // 2:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, parts.pop())], ["term", "n"])
+                    parts = [(np.zeros(0, np.int64),) * 2]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, summed(parts))], ["term", "n"])
 
     return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
@@ -158,23 +172,20 @@ def disclosing_terms(both: DataFrame, with_term: DataFrame, with_entity: DataFra
     With P(e) the share of documents that hold entity e and P(e|t) that share
     among documents with term t, the disclosure is log P(e|t)/P(e) divided by
     -log P(e): 1 if the term tells the entity for certain, 0 if it tells nothing.
+    P(e|t) must reach ``LEAST_SHARE``.
     Terms that meet a frequent entity by chance don't count: of ``n_terms`` terms,
     fewer than one would meet it so often if they had nothing to do with it.
     """
     information = F.log(F.lit(float(n_docs) + 1) / F.col("n_entity"))
     gained = F.log(F.col("n_both") / F.col("n_term")) + information
     return (both.join(with_term, "term").join(with_entity, "entity")
+            .where(F.col("n_both") >= LEAST_SHARE * F.col("n_term"))
             .where(gained * F.col("texts") >= F.log(F.lit(n_terms + 1.0)))
             .groupBy("term").agg(F.max(gained / information).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE_FROM))
 
 
-def most_documents(n_entity: Column | float, n_docs: int) -> Column | float:
-    """Documents that a term may stand in if it is to disclose an entity of ``n_entity`` documents: all of those, and few others."""
-    return n_entity ** GENERALISE_FROM * (n_docs + 1.0) ** (1 - GENERALISE_FROM) * (1 + 1e-9)
-
-
-def meetings(texts: DataFrame, with_entity: DataFrame, n_docs: int) -> tuple[DataFrame, DataFrame]:
+def meetings(texts: DataFrame, with_entity: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(entity, term, n_both, texts) of terms and entities in the same documents, and (term, n_term), the least documents of a term.
 
     ``texts`` (entities, terms, n) has a row for each different text. Entities
@@ -183,7 +194,7 @@ def meetings(texts: DataFrame, with_entity: DataFrame, n_docs: int) -> tuple[Dat
     """
     highest = with_entity.agg(F.max("n_entity")).first()[0] or 0
     at_least = stored(texts.select("n", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("n").alias("n_term"), F.count("*").alias("texts"))
-                      .where((F.col("texts") >= LEAST_TEXTS) & (F.col("n_term") <= most_documents(highest, n_docs))).drop("texts"), "rare-terms")
+                      .where((F.col("texts") >= LEAST_TEXTS) & (F.col("n_term") * LEAST_SHARE <= highest)).drop("texts"), "rare-terms")
     wanted = [texts.sparkSession.sparkContext.broadcast(membership(ids)) for ids in (with_entity.select("entity"), at_least.select("term"))]
 
     def those_in(shared):
@@ -215,7 +226,7 @@ def find_private(docs: DataFrame) -> DataFrame:
         F.first("f.entities").alias("entities"), F.first("f.terms").alias("terms"), F.count("*").alias("n")).drop("of_text"), "texts-with-entities")
     with_entity = stored(texts.select("n", F.explode("entities").alias("entity")).groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("texts"))
                          .where(F.col("texts") >= LEAST_TEXTS).drop("texts"), "repeated-entities")
-    both, at_least = meetings(texts, with_entity, n_docs)
+    both, at_least = meetings(texts, with_entity)
     counts = (with_entity, n_docs, at_least.count())
     candidates = stored(disclosing_terms(both, at_least, *counts).select("term"), "disclosing-candidates")
     terms = stored(disclosing_terms(both, document_counts(docs, candidates), *counts), "disclosing-terms")

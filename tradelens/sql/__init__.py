@@ -2,11 +2,13 @@
 
 Each ``<query>.sql`` file beside the model code computes the same result as
 the Spark query of that name, over the source tables registered as views.
-Tests compare the two.
+Tests compare the two. ``{name}`` in a file stands for the statement of that
+other query, so a report's SQL need not repeat the mart it reads.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 from pathlib import Path
 
@@ -20,4 +22,4 @@ def oracle_statements() -> dict[str, str]:
         folder = Path(str(resources.files(pkg)))
         for f in sorted(folder.glob("*.sql")):
             out[f.stem] = f.read_text()
-    return out
+    return {name: re.sub(r"\{(\w+)\}", lambda m: f"({out[m[1]]}\n)", text) for name, text in out.items()}

@@ -162,3 +162,18 @@ def test_failed_replacement_keeps_the_old_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
     loads.write_replacing(spark.read.parquet(path).union(spark.range(2)), path)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_table_as_of_a_load_counts_ids_as_numbers(spark, tmp_path):
+    for load, quantity in (("9", 1), ("10", 2), ("11", 3)):
+        row = (1, 1, 1, D(quantity), "kg", ts("2025-01-01 00:00:00") + timedelta(days=int(load)))
+        landing.land_jsonl(spark.createDataFrame([row], schemas.INVENTORY), str(tmp_path), load)
+    at = lambda load: [r["quantity"] for r in landing.read_as_of_load(spark, str(tmp_path), schemas.INVENTORY, ["inventory_id"], "last_updated", load).collect()]
+    assert [at("8"), at("9"), at("10"), at("11")] == [[], [1], [2], [3]]
+
+
+def test_parquet_files_are_found_at_any_depth(spark, tmp_path):
+    assert landing.scan_parquet(spark, str(tmp_path / "absent"), schemas.INVENTORY).count() == 0
+    for folder in ("a", "b/c"):
+        spark.range(2).write.parquet(str(tmp_path / folder))
+    assert sorted(r["id"] for r in landing.scan_parquet(spark, str(tmp_path)).collect()) == [0, 0, 1, 1]

@@ -94,7 +94,8 @@ def read_as_of(rows: DataFrame, keys: Sequence[str], version: str, as_of) -> Dat
 
 def read_as_of_load(spark: SparkSession, landing_dir: str, schema: StructType, keys: Sequence[str],
                     version: str, load_id: str) -> DataFrame:
-    """The table as published after load ``load_id`` (string order of ids)."""
+    """The table as published after load ``load_id``; shorter ids come first, so '9' is before '10'."""
     hist = read_landing_history(spark, landing_dir, schema)
-    upto = hist.where(F.col("load_id") <= F.lit(load_id)).drop("load_id")
+    place = lambda c: F.struct(F.length(c), c)
+    upto = hist.where(place(F.col("load_id")) <= place(F.lit(load_id))).drop("load_id")
     return latest_per_key(upto, keys, version)

@@ -153,6 +153,15 @@ def test_daily_sales_stream_equals_batch(spark):
     assert_same_rows(upsert.with_branch_names(streamed, branches).collect(), batch.collect())
 
 
+def test_streamed_orders_of_a_month_share_a_file(spark):
+    rows = [(k, k % 3, ts("2024-01-01 10:00:00") + timedelta(days=k % 60), 2, "cash", D("10")) for k in range(600)]
+    inbox, target = fresh("inbox"), os.path.join(fresh("daily"), "t")
+    spark.createDataFrame(rows, schemas.POS_ORDERS).repartition(4).write.mode("append").parquet(inbox)
+    daily = upsert.daily_sales_stream(spark, inbox, schemas.POS_ORDERS, target, fresh("ckpt"))
+    assert daily.groupBy().sum("daily_orders").first()[0] == 600
+    assert [len(spark.read.parquet(p).inputFiles()) for p in (target, f"{target}_orders")] == [2, 2]
+
+
 def test_failed_replacement_keeps_the_old_table(spark, tmp_path):
     path = str(tmp_path / "table")
     loads.write_replacing(spark.range(3), path)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradelens.functions.calendar import month_start
 from tradelens.sources.parts import merge_into_buckets, parts, read_buckets, replace_parts
 
 
@@ -61,31 +62,34 @@ def stream_upsert(spark: SparkSession, source_dir: str, schema: StructType, targ
     return read_buckets(spark, target_path)
 
 
-DAY = "order_date_day"
+DAY, MONTH = "order_date_day", "order_month"
 
 
 def keep_daily_sales(orders_path: str, target_path: str):
-    """A ``foreachBatch`` function that adds orders to a table stored by day and sums the days it touches anew.
+    """A ``foreachBatch`` function that adds orders to a table stored by month and sums the months it touches anew.
 
     No order is remembered in the stream's state: copies of an order fall on
     its day and are dropped there. Doing a micro-batch again changes nothing.
+    One task writes a month, so the number of files depends on the time span
+    and not on the number of orders.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        orders = batch.select("order_id", "branch_id", "total_amount", "customer_count", F.to_date("order_date").alias(DAY))
-        days = [r[0] for r in orders.select(DAY).distinct().collect()]
-        if not days:
+        orders = batch.select("order_id", "branch_id", "total_amount", "customer_count",
+                              F.to_date("order_date").alias(DAY), month_start("order_date").alias(MONTH))
+        months = [r[0] for r in orders.select(MONTH).distinct().collect()]
+        if not months:
             return
-        if parts(spark, orders_path, DAY):
-            orders = orders.unionByName(spark.read.parquet(orders_path).where(F.col(DAY).isin(days)))
-        touched = [f"{DAY}={day}" for day in days]
-        replace_parts(orders.dropDuplicates(["order_id", DAY]), orders_path, DAY, touched)
-        paid = spark.read.parquet(orders_path).where(F.col(DAY).isin(days) & (F.col("total_amount") > 0))
-        daily = paid.groupBy(DAY, "branch_id").agg(
+        if parts(spark, orders_path, MONTH):
+            orders = orders.unionByName(spark.read.parquet(orders_path).where(F.col(MONTH).isin(months)))
+        touched = [f"{MONTH}={month}" for month in months]
+        replace_parts(orders.repartition(MONTH).dropDuplicates(["order_id", DAY, MONTH]), orders_path, MONTH, touched)
+        paid = spark.read.parquet(orders_path).where(F.col(MONTH).isin(months) & (F.col("total_amount") > 0))
+        daily = paid.groupBy(MONTH, DAY, "branch_id").agg(
             F.sum("total_amount").cast("decimal(38,2)").alias("daily_revenue"),
             F.count(F.lit(1)).alias("daily_orders"),
             F.sum("customer_count").cast("bigint").alias("daily_customers"))
-        replace_parts(daily, target_path, DAY, touched)
+        replace_parts(daily.repartition(MONTH), target_path, MONTH, touched)
 
     return apply
 
@@ -95,12 +99,12 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, schema: StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily paid revenue, orders and guests per branch, kept current from order files.
 
-    The orders are kept beside the target, in ``<target>_orders``. Only days
+    The orders are kept beside the target, in ``<target>_orders``. Only months
     with new orders are summed again, so late orders of any age count once.
     """
     stream = file_stream(spark, source_dir, schema, fmt, max_files_per_trigger)
     run_until_drained(stream, keep_daily_sales(f"{target_path}_orders", target_path), checkpoint)
-    parts(spark, target_path, DAY)
+    parts(spark, target_path, MONTH)
     return spark.read.parquet(target_path).select(DAY, "branch_id", "daily_revenue", "daily_orders", "daily_customers")
 
 

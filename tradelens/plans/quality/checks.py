@@ -8,6 +8,7 @@ table is brought to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -57,9 +58,23 @@ def _as_text(c):
     return F.col(c).cast("string")
 
 
+#: Rows whose keys one task compares.
+TASK_ROWS = 1 << 19
+
+
+def dealt_by_key(df: DataFrame, key: str) -> DataFrame:
+    """The ``key`` column, with equal values in one task and about ``TASK_ROWS`` rows in each.
+
+    Spark sizes tasks by compressed bytes. Ids in order compress so well that a
+    task would hold many millions of them.
+    """
+    keys = df.select(key)
+    return keys.repartition(max(1, math.ceil(keys.count() / TASK_ROWS)), key)
+
+
 def check_unique(df: DataFrame, table: str, key: str) -> DataFrame:
     """Non-NULL key values that occur more than once (hash aggregate)."""
-    dup = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+    dup = (dealt_by_key(df.where(F.col(key).isNotNull()), key).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
              .where(F.col("occurrences") > 1))
     return dup.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
                       _as_text(key).alias("key_value"), "occurrences")

@@ -109,6 +109,12 @@ def test_first_merge_of_nothing_gives_an_empty_table(spark, tmp_path):
     assert rows(spark, path) == [(1, 1, "a")]
 
 
+def test_a_large_first_load_is_dealt_to_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert len(parts.merge_into_buckets(spark.range(1 << 21).toDF("k"), path, ["k"])) == 4
+    assert parts.read_buckets(spark, path).distinct().count() == 1 << 21
+
+
 def test_parts_without_rows_go_away(spark, tmp_path):
     path = str(tmp_path / "t")
     table = lambda months: spark.createDataFrame([(m, 1) for m in months], "month int, n int")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tradelens.plans import jobs, warehouse
 from tradelens.plans.erp import queries as erp
+from tradelens.plans.retail import models
 from tradelens.plans.retail import queries as retail
 from tradelens.sources.tables import ERP_TABLES, RETAIL_TABLES, read_table
 
@@ -49,3 +52,24 @@ def test_published_tables_are_found_by_name(spark, small_dir, tmp_path):
     for module, names in ((retail, ["retail_marts.mart_menu_analytics", "retail_analytics.peak_hours"]), (erp, ["erp_marts.mart_distribution_network"])):
         for name in names:
             assert_same_rows(spark.table(f"one_{name}").collect(), getattr(module, name.split(".")[1])(spark, small_dir).collect())
+
+
+@pytest.mark.parametrize("business", ["retail", "erp"])
+def test_models_share_the_sums_that_they_start_from(spark, small_dir, business):
+    raw = {t: read_table(spark, small_dir, t) for t in RETAIL_TABLES + ERP_TABLES}
+    built = jobs.retail_models(spark, raw) if business == "retail" else jobs.erp_models(raw)
+    totals = jobs.retail_totals(raw) if business == "retail" else jobs.erp_totals(raw)
+    kept_in = lambda: {name for (_, name), df in built.items()
+                       if "InMemoryRelation" in df.select("*")._jdf.queryExecution().withCachedData().toString()}
+    with jobs.kept(totals):
+        assert kept_in() == {name for _, name in built} - {"mart_inventory_forecast", "mart_inventory_optimization"}
+    assert not kept_in()
+
+
+def test_an_order_counts_once_for_products_of_one_name(spark):
+    lines = spark.createDataFrame([(1, 7, 1, 2, Decimal(10)), (2, 7, 2, 1, Decimal(5)), (3, 8, 2, 1, Decimal(5)), (4, 8, 3, 1, Decimal(1))],
+                                  "item_id long, order_id long, product_id int, quantity int, subtotal decimal(10,2)")
+    products = spark.createDataFrame([(1, "Tea", None), (2, "Tea", None), (3, "Cake", "Sides")],
+                                     "product_id int, product_name string, category string")
+    found = {tuple(r)[0]: (r.total_quantity, r.order_count) for r in models.menu_popularity(lines, products).collect()}
+    assert found == {"Tea": (4, 2), "Cake": (1, 1)}

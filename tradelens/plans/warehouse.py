@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.plans.jobs import erp_models, raw_tables, retail_models, store_models
+from tradelens.plans.jobs import erp_models, erp_totals, kept, raw_tables, retail_models, retail_totals, store_models
 from tradelens.session import new_work_dir
 from tradelens.sources.loads import dedupe_batch
 from tradelens.sources.schemas import CURRENT_ROWS
@@ -32,7 +32,8 @@ def publish_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], war
         store_models(current, folder, namespace)
         raw = raw_tables(spark, folder, tables)
         models = retail_models(spark, raw) if business == "retail" else erp_models(raw)
-        store_models(models, folder, namespace)
+        with kept(retail_totals(raw) if business == "retail" else erp_totals(raw)):
+            store_models(models, folder, namespace)
         published += [(business, layer, table, f"`{namespace}_{layer}`.`{table}`") for layer, table in [*current, *models]]
     counts = [spark.table(name).agg(F.count("*").alias("row_count")).select(
         F.lit(business).alias("business"), F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count")
